@@ -38,7 +38,11 @@ DEFAULT_ITERATIONS = 9
 DEFAULT_CHUNK = 1_000_000
 DEFAULT_MAX_HUBS = 100_000
 DEFAULT_CHECKPOINT_EVERY = 3
-EMPTY_LINKS = F.array().cast("array<bigint>")
+
+
+def empty_links() -> F.Column:
+    """An empty BIGINT array, for nodes without out-links."""
+    return F.array().cast("array<bigint>")
 
 
 @dataclass
@@ -176,7 +180,7 @@ def source_ranks(graph: RankGraph, initial: float = DEFAULT_INITIAL_RANK) -> Dat
 def attach_adjacency(ranks: DataFrame, adjacency: DataFrame) -> DataFrame:
     """(id, rank, links) with every ranked node's links ascending, [] when it has none."""
     return ranks.join(adjacency, "id", "left").select(
-        "id", "rank", F.coalesce(F.col("links"), EMPTY_LINKS).alias("links")
+        "id", "rank", F.coalesce(F.col("links"), empty_links()).alias("links")
     )
 
 
@@ -273,7 +277,7 @@ def pagerank_history(
         tagged = ranks.select(F.lit(k).alias("iteration"), "id", "rank")
         stacked = tagged if stacked is None else stacked.unionByName(tagged)
     history = stacked.join(build_adjacency(edges.select("src", "dst")), "id", "left").select(
-        "iteration", "id", "rank", F.coalesce(F.col("links"), EMPTY_LINKS).alias("links")
+        "iteration", "id", "rank", F.coalesce(F.col("links"), empty_links()).alias("links")
     )
     if path is None:
         return history
