@@ -207,13 +207,13 @@ def append_round0_rows(spark: SparkSession, base: str, folder: str) -> DataFrame
 
 def edges_to_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Edge-list folder to round-0 state to nine rounds: (id, rank, links) of every node."""
-    return pagerank_edges(edge_list(spark, base).select("src", "dst"), DEFAULT_ITERATIONS)
+    return pagerank_edges(edge_list(spark, base), DEFAULT_ITERATIONS)
 
 
 def top_ranked_nodes(spark: SparkSession, base: str) -> DataFrame:
     """The twenty highest-ranked nodes after nine rounds: (rank_position, id, rank)."""
     ranks = pagerank_edges(
-        edge_list(spark, base).select("src", "dst"), DEFAULT_ITERATIONS, with_links=False
+        edge_list(spark, base), DEFAULT_ITERATIONS, with_links=False
     )
     return top_ranked(ranks, 20)
 
@@ -222,13 +222,13 @@ def pagerank_history_job(spark: SparkSession, base: str, path: str | None = None
     """Rounds 0..9 of the edge-list graph, written partitioned by iteration and read back."""
     path = path or output_dir(spark, "history")
     return pagerank_history(
-        edge_list(spark, base).select("src", "dst"), DEFAULT_ITERATIONS, path=path
+        edge_list(spark, base), DEFAULT_ITERATIONS, path=path
     )
 
 
 def _round_ranks(spark: SparkSession, base: str):
     """Kept graph and the ranks of rounds 0..9 (round 0: sources with 1.0)."""
-    graph = prepare_rank_graph(edge_list(spark, base).select("src", "dst"))
+    graph = prepare_rank_graph(edge_list(spark, base))
     ranks0 = source_ranks(graph)
     rounds = [ranks0] + iterate_ranks(graph, ranks0, DEFAULT_ITERATIONS, keep_each=True)
     return graph, rounds
@@ -311,7 +311,7 @@ def pagerank_fixed_point(
     ``tolerance`` for every node, as no rank is below ``bonus``.  One small aggregate per round
     drives the test; the ranks are kept (and periodically checkpointed) between rounds.
     """
-    graph = prepare_rank_graph(edge_list(spark, base).select("src", "dst"))
+    graph = prepare_rank_graph(edge_list(spark, base))
     ranks = materialize(source_ranks(graph), reliable=False)
     rounds = 0
     bound_factor = alpha / (1.0 - alpha)
@@ -319,7 +319,8 @@ def pagerank_fixed_point(
         rounds += 1
         nxt = materialize(rank_round(graph, ranks, alpha, bonus), reliable=rounds % 10 == 0)
         change = (
-            nxt.join(ranks.withColumnRenamed("rank", "prev"), "id", "left")
+            nxt.select("id", "rank")
+            .join(ranks.select("id", F.col("rank").alias("prev")), "id", "left")
             .agg(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))))
             .first()[0]
             or 0.0

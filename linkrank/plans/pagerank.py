@@ -2,10 +2,13 @@
 
 Only the ranks change between rounds, so only the ranks move:
 
-1. The edges are keyed once by (src, salt), hash-partitioned on that key, sorted and kept
-   (checkpointed when a checkpoint folder is set).  A round never shuffles them again.
+1. The edges are keyed once by (src, salt), hash-partitioned on that key, sorted and persisted
+   (memory and disk).  The persisted copy keeps its partitioning, so a round joins against it
+   without shuffling the edges again.  Its lineage is the fixed parse of the input, so a lost
+   block is recomputed from the input (the salt is a hash, not a random draw, so a recomputed
+   edge lands in the same partition).
 2. A source with more than ``chunk`` edges is split over ``ceil(degree / chunk)`` salts, each
-   edge drawing one at random; its rank share is replicated to every salt.  So a hub that holds
+   edge hashed to one of them; its rank share is replicated to every salt.  So a hub that holds
    a third of all edges is spread over many tasks instead of one.  ``chunk`` grows with the
    edge count so that at most ``max_hubs`` sources are split; the table of hubs is therefore
    bounded by ``max_hubs`` rows and is the only side ever broadcast.
@@ -13,8 +16,8 @@ Only the ranks change between rounds, so only the ranks move:
    a shuffled hash join built on the ranks, sums the shares per target with a partial
    aggregate, and damps.  Nodes without in-edges get their ``bonus`` from a kept table of zero
    shares that joins the same aggregate, so no second join is needed.
-4. Every ``checkpoint_every`` rounds the ranks are checkpointed, which bounds both the plan
-   size and the work redone after a lost executor.
+4. Every ``checkpoint_every`` rounds the ranks are checkpointed to the checkpoint folder, which
+   cuts the lineage of the round chain: a lost executor costs at most that many rounds.
 5. Link arrays stay out of the loop and are attached once at the end.
 """
 
@@ -51,12 +54,17 @@ class RankGraph:
 
     edges: DataFrame  # src, salt, dst -- partitioned by (src, salt), sorted, kept
     degrees: DataFrame  # src, out_degree, salts -- one row per source, kept
-    zeros: DataFrame  # id, share = 0.0 -- sources that no edge points to, kept
     edge_count: int
     chunk: int
 
     def release(self) -> None:
-        release(self.edges, self.degrees, self.zeros)
+        release(self.edges, self.degrees)
+
+    def source_rows(self) -> DataFrame:
+        """(id, share = 0.0, out_degree, salts): one row per source, for the round aggregate."""
+        return self.degrees.select(
+            F.col("src").alias("id"), F.lit(0.0).alias("share"), "out_degree", "salts"
+        )
 
 
 def prepare_rank_graph(
@@ -69,8 +77,11 @@ def prepare_rank_graph(
     spark = edges.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.select("src", "dst")
-    counts = materialize(pairs.groupBy("src").agg(F.count("*").alias("out_degree")))
+    # Columns beyond src and dst (say file and line_no) tell repeated edges apart; they are
+    # hashed with the target so that even many copies of one pair spread over the salts.
+    spread = [c for c in edges.columns if c != "src"]
+    pairs = edges.select("src", "dst", F.xxhash64(*spread).alias("_h"))
+    counts = materialize(pairs.groupBy("src").agg(F.count("*").alias("out_degree")), reliable=False)
     edge_count = counts.agg(F.sum("out_degree")).first()[0] or 0
     chunk = max(int(chunk), math.ceil(edge_count / max_hubs) if max_hubs else 0, 1)
     hubs = counts.where(F.col("out_degree") > chunk).select(
@@ -81,12 +92,13 @@ def prepare_rank_graph(
     salted = pairs.join(hubs, "src", "left").select(
         "src",
         F.when(F.col("salts").isNull(), F.lit(0))
-        .otherwise(F.floor(F.rand(17) * F.col("salts")).cast("int"))
+        .otherwise(F.pmod(F.col("_h"), F.col("salts")).cast("int"))
         .alias("salt"),
         "dst",
     )
     kept_edges = materialize(
-        salted.repartition(num_partitions, "src", "salt").sortWithinPartitions("src", "salt")
+        salted.repartition(num_partitions, "src", "salt").sortWithinPartitions("src", "salt"),
+        reliable=False,
     )
     degrees = materialize(
         counts.join(hubs, "src", "left").select(
@@ -94,41 +106,53 @@ def prepare_rank_graph(
         ),
         reliable=False,
     )
-    targets = kept_edges.select(F.col("dst").alias("id")).distinct()
-    zeros = materialize(
-        degrees.select(F.col("src").alias("id"))
-        .join(targets, "id", "left_anti")
-        .select("id", F.lit(0.0).alias("share")),
-        reliable=False,
-    )
     release(counts)
-    return RankGraph(kept_edges, degrees, zeros, edge_count, chunk)
+    return RankGraph(kept_edges, degrees, edge_count, chunk)
 
 
-def _damp(inbound: DataFrame, alpha: float, bonus: float) -> DataFrame:
-    return inbound.select(
-        "id", (F.lit(float(bonus)) + F.lit(float(alpha)) * F.col("inbound")).alias("rank")
+def _next_ranks(graph: RankGraph, arriving: DataFrame, alpha: float, bonus: float) -> DataFrame:
+    """Sum the shares per node and damp: (id, rank, out_degree, salts).
+
+    Every source also contributes one row with a zero share and its degree, so one aggregate
+    gives each node its inbound sum (sources no edge points to get exactly ``bonus``) and
+    brings back the degree the next round divides by -- no join with the degree table.
+    """
+    rows = arriving.select(
+        "id",
+        "share",
+        F.lit(None).cast("bigint").alias("out_degree"),
+        F.lit(None).cast("int").alias("salts"),
+    ).unionByName(graph.source_rows())
+    summed = rows.groupBy("id").agg(
+        F.sum("share").alias("inbound"),
+        F.max("out_degree").alias("out_degree"),
+        F.max("salts").alias("salts"),
+    )
+    return summed.select(
+        "id",
+        (F.lit(float(bonus)) + F.lit(float(alpha)) * F.col("inbound")).alias("rank"),
+        "out_degree",
+        "salts",
     )
 
 
 def rank_round(
     graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA, bonus: float = DEFAULT_BONUS
 ) -> DataFrame:
-    """One round from ranks (id, rank), one row per id, to the next ranks (id, rank)."""
-    shares = ranks.join(graph.degrees, ranks["id"] == graph.degrees["src"]).select(
-        "src",
+    """One round from ranks (id, rank, out_degree, salts) to the next ones.
+
+    A node without out-edges (null degree) sends nothing.  Each source's share is replicated to
+    its salts and meets the kept edges in a shuffled hash join built on the shares.
+    """
+    shares = ranks.where(F.col("out_degree").isNotNull()).select(
+        F.col("id").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("share"),
     )
     arriving = graph.edges.join(shares.hint("shuffle_hash"), ["src", "salt"]).select(
         F.col("dst").alias("id"), "share"
     )
-    inbound = (
-        arriving.unionByName(graph.zeros)
-        .groupBy("id")
-        .agg(F.sum("share").alias("inbound"))
-    )
-    return _damp(inbound, alpha, bonus)
+    return _next_ranks(graph, arriving, alpha, bonus)
 
 
 def first_round_from_state(
@@ -138,10 +162,7 @@ def first_round_from_state(
     arriving = rank_contributions(state).select(
         F.col("dst").alias("id"), F.col("contribution").alias("share")
     )
-    inbound = (
-        arriving.unionByName(graph.zeros).groupBy("id").agg(F.sum("share").alias("inbound"))
-    )
-    return _damp(inbound, alpha, bonus)
+    return _next_ranks(graph, arriving, alpha, bonus)
 
 
 def iterate_ranks(
@@ -174,7 +195,9 @@ def iterate_ranks(
 
 def source_ranks(graph: RankGraph, initial: float = DEFAULT_INITIAL_RANK) -> DataFrame:
     """Round-0 ranks of an edge list: every source starts with ``initial``."""
-    return graph.degrees.select(F.col("src").alias("id"), F.lit(float(initial)).alias("rank"))
+    return graph.degrees.select(
+        F.col("src").alias("id"), F.lit(float(initial)).alias("rank"), "out_degree", "salts"
+    )
 
 
 def attach_adjacency(ranks: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -204,7 +227,7 @@ def pagerank_edges(
     if iterations > 0:
         ranks = iterate_ranks(graph, ranks, iterations, alpha, bonus)[-1]
     if not with_links:
-        return ranks
+        return ranks.select("id", "rank")
     return attach_adjacency(ranks, build_adjacency(edges.select("src", "dst")))
 
 

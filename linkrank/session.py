@@ -32,25 +32,48 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+KEPT_TABLES = "linkrank-kept"
+
+
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
-    """Compute ``df`` once and keep it: persisted, and checkpointed when ``reliable``.
+    """Compute ``df`` once and keep it.
 
-    The returned frame reads from the persisted copy; with a checkpoint folder it is backed by
-    the checkpoint files, so its lineage is cut and a lost block is re-read, not recomputed.
+    With ``reliable`` and a checkpoint folder, the rows are written once as a Parquet table in
+    that (shared) folder and the returned frame reads it: the lineage is cut, so a lost executor
+    never replays the work that made it, and the plan of later steps stays small.  Otherwise the
+    rows are persisted (memory and disk); a persisted copy keeps the plan's partitioning, and a
+    lost block is recomputed from lineage.
     """
     spark = df.sparkSession
-    if reliable and checkpoint_dir(spark):
-        return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    base = checkpoint_dir(spark) if reliable else None
+    if base:
+        path = f"{base.rstrip('/')}/{KEPT_TABLES}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        kept = spark.read.parquet(path)
+        _written_tables[id(kept)] = (kept, path)
+        return kept
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
 
 
+# Tables written by materialize in this process, so that release removes only those.
+_written_tables: dict[int, tuple[DataFrame, str]] = {}
+
+
 def release(*frames: DataFrame | None) -> None:
-    """Drop the persisted copies of frames made by :func:`materialize`."""
+    """Drop what :func:`materialize` kept: the persisted copy, or the table it wrote."""
     for df in frames:
-        if df is not None:
+        if df is None:
+            continue
+        written = _written_tables.pop(id(df), None)
+        if written is None:
             df.unpersist(blocking=False)
+            continue
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(written[1])
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

@@ -39,17 +39,29 @@ def _reason(kind: Column, t1: Column, t2: Column) -> Column:
     )
 
 
+def classify_heads(heads: DataFrame, comment: str | None = "#") -> DataFrame:
+    """Add ``src``, ``dst``, ``kind`` and ``reason`` to rows that carry the tokens t1 and t2."""
+    t1, t2 = F.col("t1"), F.col("t2")
+    typed = heads.withColumns({"src": to_long(t1), "dst": to_long(t2)})
+    typed = typed.withColumn("kind", _kind(t1, F.col("src"), F.col("dst"), comment))
+    return typed.withColumn("reason", _reason(F.col("kind"), t1, t2))
+
+
+def line_heads(lines: DataFrame) -> DataFrame:
+    """(file, line_no, t1, t2): the first two tokens of every line, other columns dropped."""
+    return lines.select(
+        "file", "line_no", first_token("line").alias("t1"), second_token("line").alias("t2")
+    )
+
+
 def classify_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Add ``kind``, ``reason``, ``src`` and ``dst`` to every row of a line table.
 
     ``comment`` is the prefix that marks a comment line; ``None`` makes such lines malformed.
     Rows are not deduplicated here.
     """
-    parsed = lines.withColumns({"_t1": first_token("line"), "_t2": second_token("line")})
-    t1, t2 = F.col("_t1"), F.col("_t2")
-    parsed = parsed.withColumns({"src": to_long(t1), "dst": to_long(t2)})
-    parsed = parsed.withColumn("kind", _kind(t1, F.col("src"), F.col("dst"), comment))
-    return parsed.withColumn("reason", _reason(F.col("kind"), t1, t2)).drop("_t1", "_t2")
+    heads = lines.withColumns({"t1": first_token("line"), "t2": second_token("line")})
+    return classify_heads(heads, comment).drop("t1", "t2")
 
 
 def _fail_on_malformed(classified: DataFrame) -> DataFrame:
@@ -77,17 +89,19 @@ def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None
 
     Blank and comment lines are skipped.  Malformed lines are left out (see
     :func:`validate_edge_lines` for the quarantine), or, with ``strict=True``, fail the job.
-    Rows that repeat a (file, line_no) are copies of one line and give one edge; the columns are
-    pruned to the four outputs before that deduplicating shuffle.
+
+    The two head tokens are cut out of each line once, in the scan's projection; copies of a
+    line (same file and line_no) are then folded by an aggregate that shuffles only those short
+    tokens, never the line with its annotations.  Classification runs after that aggregate, so
+    the regular expression is not re-evaluated inside the filter that keeps the edges.
     """
-    classified = classify_edge_lines(lines.select("file", "line_no", "line"), comment)
+    heads = line_heads(lines).groupBy("file", "line_no").agg(
+        F.first("t1").alias("t1"), F.first("t2").alias("t2")
+    )
+    classified = classify_heads(heads, comment)
     if strict:
         classified = _fail_on_malformed(classified)
-    return (
-        classified.where(F.col("kind") == "edge")
-        .select(*EDGE_COLUMNS)
-        .dropDuplicates(["file", "line_no"])
-    )
+    return classified.where(F.col("kind") == "edge").select(*EDGE_COLUMNS)
 
 
 def validate_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
