@@ -80,7 +80,9 @@ def prepare_rank_graph(
     # Columns beyond src and dst (say file and line_no) tell repeated edges apart; they are
     # hashed with the target so that even many copies of one pair spread over the salts.
     spread = [c for c in edges.columns if c != "src"]
-    pairs = edges.select("src", "dst", F.xxhash64(*spread).alias("_h"))
+    # The input (often a parse or a window over the raw table) is evaluated once and kept
+    # until the partitioned copy exists; degrees and the partitioned copy both read it.
+    pairs = materialize(edges.select("src", "dst", F.xxhash64(*spread).alias("_h")), reliable=False)
     counts = materialize(pairs.groupBy("src").agg(F.count("*").alias("out_degree")), reliable=False)
     edge_count = counts.agg(F.sum("out_degree")).first()[0] or 0
     chunk = max(int(chunk), math.ceil(edge_count / max_hubs) if max_hubs else 0, 1)
@@ -106,7 +108,7 @@ def prepare_rank_graph(
         ),
         reliable=False,
     )
-    release(counts)
+    release(counts, pairs)
     return RankGraph(kept_edges, degrees, edge_count, chunk)
 
 

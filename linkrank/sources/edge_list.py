@@ -65,23 +65,22 @@ def classify_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFram
 
 
 def _fail_on_malformed(classified: DataFrame) -> DataFrame:
-    """Keep the rows, but raise as soon as a malformed line is evaluated (strict runs)."""
-    return classified.where(
-        F.when(
-            F.col("kind") == "malformed",
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed edge line "),
-                    F.col("file"),
-                    F.lit(":"),
-                    F.col("line_no").cast("string"),
-                    F.lit(" ("),
-                    F.col("reason"),
-                    F.lit(")"),
-                )
-            ),
-        ).otherwise(F.lit(True))
+    """Replace ``kind`` by an expression that raises on a malformed line (strict runs).
+
+    The check sits inside the value the keep-filter compares, so the optimizer cannot skip it
+    by evaluating another predicate first, and it fires even under ``count()``.
+    """
+    message = F.concat(
+        F.lit("malformed edge line "),
+        F.col("file"),
+        F.lit(":"),
+        F.col("line_no").cast("string"),
+        F.lit(" ("),
+        F.col("reason"),
+        F.lit(")"),
     )
+    checked = F.when(F.col("kind") == "malformed", F.raise_error(message)).otherwise(F.col("kind"))
+    return classified.withColumn("kind", checked)
 
 
 def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None = "#") -> DataFrame:

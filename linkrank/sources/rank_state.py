@@ -23,11 +23,11 @@ from linkrank.sources.lines import read_text_lines
 STATE_COLUMNS = ["id", "rank", "links"]
 
 
-def classify_state_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` (blank, state, malformed), ``reason``, ``id``, ``rank`` and ``links``."""
+def classify_tokens(rows: DataFrame) -> DataFrame:
+    """Add ``kind`` (blank, state, malformed), ``reason``, ``id``, ``rank`` and ``links`` to
+    rows that carry the line's tokens in ``_toks``; drops ``_toks``."""
     toks = F.col("_toks")
-    parsed = lines.withColumn("_toks", tokens("line"))
-    parsed = parsed.withColumns(
+    parsed = rows.withColumns(
         {
             "_n": F.size(toks),
             "id": to_long(F.get(toks, 0)),
@@ -51,23 +51,28 @@ def classify_state_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def classify_state_lines(lines: DataFrame) -> DataFrame:
+    """Add ``kind`` (blank, state, malformed), ``reason``, ``id``, ``rank`` and ``links``."""
+    return classify_tokens(lines.withColumn("_toks", tokens("line")))
+
+
 def _fail_on_malformed(classified: DataFrame) -> DataFrame:
-    return classified.where(
-        F.when(
-            F.col("kind") == "malformed",
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed state line "),
-                    F.col("file"),
-                    F.lit(":"),
-                    F.col("line_no").cast("string"),
-                    F.lit(" ("),
-                    F.col("reason"),
-                    F.lit(")"),
-                )
-            ),
-        ).otherwise(F.lit(True))
+    """Replace ``kind`` by an expression that raises on a malformed line (strict runs).
+
+    The check sits inside the value the keep-filter compares, so the optimizer cannot skip it
+    by evaluating another predicate first, and it fires even under ``count()``.
+    """
+    message = F.concat(
+        F.lit("malformed state line "),
+        F.col("file"),
+        F.lit(":"),
+        F.col("line_no").cast("string"),
+        F.lit(" ("),
+        F.col("reason"),
+        F.lit(")"),
     )
+    checked = F.when(F.col("kind") == "malformed", F.raise_error(message)).otherwise(F.col("kind"))
+    return classified.withColumn("kind", checked)
 
 
 def state_from_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,15 +80,14 @@ def state_from_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
     Blank lines are skipped and malformed lines left out (or, with ``strict=True``, fatal).
     Rows that repeat a (file, line_no) are one line; equal text on different lines stays twice.
+    The line is split into tokens once, below the aggregate that folds copies of a line, and
+    classified after it, so the split is not repeated inside the filter that keeps state rows.
     """
-    classified = classify_state_lines(lines.select("file", "line_no", "line"))
+    distinct = lines.groupBy("file", "line_no").agg(F.first(tokens("line")).alias("_toks"))
+    classified = classify_tokens(distinct)
     if strict:
         classified = _fail_on_malformed(classified)
-    return (
-        classified.where(F.col("kind") == "state")
-        .select("file", "line_no", *STATE_COLUMNS)
-        .dropDuplicates(["file", "line_no"])
-    )
+    return classified.where(F.col("kind") == "state").select("file", "line_no", *STATE_COLUMNS)
 
 
 def validate_rank_lines(lines: DataFrame) -> DataFrame:
