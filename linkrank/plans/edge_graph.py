@@ -25,7 +25,7 @@ from linkrank.session import materialize, output_dir, release
 from linkrank.sources.edge_list import classify_edge_lines, edges_from_lines, validate_edge_lines
 from linkrank.sources.rank_state import state_from_lines
 from linkrank.sources.lines import file_name, list_file_names, read_text_lines
-from linkrank.sources.sinks import append_adjacency, plain_line, write_adjacency
+from linkrank.sources.sinks import append_adjacency, initial_line, plain_line, write_adjacency
 
 
 def edge_list(spark: SparkSession, base: str) -> DataFrame:
@@ -147,19 +147,17 @@ def prepare_graph_job(
     """The preprocessing job: edge-list folder to round-0 state, written in the initial layout.
 
     Malformed lines go to ``<path>-quarantine`` (or, with ``strict``, fail the job).  The state
-    is written to a new folder (an existing one is an error), each file ordered by id, and the
-    rows returned are read back from those files: (id, rank, links, line).
+    is written to a new folder (an existing one is an error), each file ordered by id.  Returns
+    the rows written, with the text of each line: (id, rank, links, line).
     """
     path = path or output_dir(spark, "round-0")
     lines = tables.edge_lines(spark, base)
     if not strict:
         validate_edge_lines(lines).write.mode("errorifexists").parquet(path + "-quarantine")
     state = g.prepare_graph(edges_from_lines(lines, strict=strict))
-    write_adjacency(state, path)
-    written = read_text_lines(spark, path)
-    return state_from_lines(written).join(written, ["file", "line_no"]).select(
-        "id", "rank", "links", "line"
-    )
+    rows = materialize(state.withColumn("line", initial_line()), reliable=False)
+    write_adjacency(rows, path)
+    return rows
 
 
 def edge_script_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

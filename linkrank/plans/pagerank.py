@@ -53,12 +53,13 @@ class RankGraph:
     """The loop-invariant part of a ranking: kept edges, degrees and zero shares."""
 
     edges: DataFrame  # src, salt, dst -- partitioned by (src, salt), sorted, kept
-    degrees: DataFrame  # src, out_degree, salts -- one row per source, kept
+    degrees: DataFrame  # src, out_degree, salts -- one row per source
+    counts: DataFrame  # src, out_degree -- kept; degrees is derived from it
     edge_count: int
     chunk: int
 
     def release(self) -> None:
-        release(self.edges, self.degrees)
+        release(self.edges, self.counts)
 
     def source_rows(self) -> DataFrame:
         """(id, share = 0.0, out_degree, salts): one row per source, for the round aggregate."""
@@ -102,14 +103,12 @@ def prepare_rank_graph(
         salted.repartition(num_partitions, "src", "salt").sortWithinPartitions("src", "salt"),
         reliable=False,
     )
-    degrees = materialize(
-        counts.join(hubs, "src", "left").select(
-            "src", "out_degree", F.coalesce(F.col("salts"), F.lit(1)).alias("salts")
-        ),
-        reliable=False,
+    # A projection of the persisted counts joined to the (broadcast, bounded) hub table.
+    degrees = counts.join(hubs, "src", "left").select(
+        "src", "out_degree", F.coalesce(F.col("salts"), F.lit(1)).alias("salts")
     )
-    release(counts, pairs)
-    return RankGraph(kept_edges, degrees, edge_count, chunk)
+    release(pairs)
+    return RankGraph(kept_edges, degrees, counts, edge_count, chunk)
 
 
 def _next_ranks(graph: RankGraph, arriving: DataFrame, alpha: float, bonus: float) -> DataFrame:
@@ -230,7 +229,7 @@ def pagerank_edges(
         ranks = iterate_ranks(graph, ranks, iterations, alpha, bonus)[-1]
     if not with_links:
         return ranks.select("id", "rank")
-    return attach_adjacency(ranks, build_adjacency(edges.select("src", "dst")))
+    return attach_adjacency(ranks, build_adjacency(graph.edges))
 
 
 def pagerank(
@@ -256,7 +255,7 @@ def pagerank(
     ranks = materialize(first_round_from_state(graph, state, alpha, bonus))
     if iterations > 1:
         ranks = iterate_ranks(graph, ranks, iterations - 1, alpha, bonus)[-1]
-    return attach_adjacency(ranks, build_adjacency(edges))
+    return attach_adjacency(ranks, build_adjacency(graph.edges))
 
 
 def pagerank_rounds(
@@ -275,7 +274,7 @@ def pagerank_rounds(
     rounds = [first]
     if iterations > 1:
         rounds += iterate_ranks(graph, first, iterations - 1, alpha, bonus, keep_each=True)
-    return rounds, build_adjacency(edges)
+    return rounds, build_adjacency(graph.edges)
 
 
 def pagerank_history(
@@ -301,7 +300,7 @@ def pagerank_history(
     for k, ranks in enumerate(rounds):
         tagged = ranks.select(F.lit(k).alias("iteration"), "id", "rank")
         stacked = tagged if stacked is None else stacked.unionByName(tagged)
-    history = stacked.join(build_adjacency(edges.select("src", "dst")), "id", "left").select(
+    history = stacked.join(build_adjacency(graph.edges), "id", "left").select(
         "iteration", "id", "rank", F.coalesce(F.col("links"), empty_links()).alias("links")
     )
     if path is None:

@@ -79,12 +79,13 @@ def release(*frames: DataFrame | None) -> None:
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for a job's output.
 
-    It lies under ``linkrank.output.dir`` when set, otherwise under the checkpoint folder, which
-    on a cluster is shared storage.  The last path element is unique per call.
+    It lies under ``linkrank.output.dir`` when set, otherwise under the checkpoint folder, and
+    otherwise under the session's warehouse folder; on a cluster each of these is shared
+    storage.  The last path element is unique per call.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
-    if not base:
-        raise ValueError(
-            f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to give {name} an output folder"
-        )
+    base = (
+        spark.conf.get(OUTPUT_DIR_CONF, None)
+        or checkpoint_dir(spark)
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/linkrank-output"
+    )
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
