@@ -22,7 +22,14 @@ from linkrank.plans.pagerank import (
     source_ranks,
 )
 from linkrank.session import materialize, output_dir, release
-from linkrank.sources.edge_list import classify_edge_lines, edges_from_lines, validate_edge_lines
+from linkrank.sources.edge_list import (
+    classify_edge_lines,
+    edges_from_lines,
+    edges_of,
+    malformed_of,
+    parse_edge_lines,
+    validate_edge_lines,
+)
 from linkrank.sources.rank_state import state_from_lines
 from linkrank.sources.lines import file_name, list_file_names, read_text_lines
 from linkrank.sources.sinks import append_adjacency, initial_line, plain_line, write_adjacency
@@ -151,12 +158,14 @@ def prepare_graph_job(
     the rows written, with the text of each line: (id, rank, links, line).
     """
     path = path or output_dir(spark, "round-0")
-    lines = tables.edge_lines(spark, base)
+    parsed = parse_edge_lines(tables.edge_lines(spark, base))
     if not strict:
-        validate_edge_lines(lines).write.mode("errorifexists").parquet(path + "-quarantine")
-    state = g.prepare_graph(edges_from_lines(lines, strict=strict))
+        parsed = materialize(parsed, reliable=False)
+        malformed_of(parsed).write.mode("errorifexists").parquet(path + "-quarantine")
+    state = g.prepare_graph(edges_of(parsed, strict=strict))
     rows = materialize(state.withColumn("line", initial_line()), reliable=False)
     write_adjacency(rows, path)
+    release(parsed)
     return rows
 
 

@@ -40,17 +40,25 @@ def _reason(kind: Column, t1: Column, t2: Column) -> Column:
 
 
 def classify_heads(heads: DataFrame, comment: str | None = "#") -> DataFrame:
-    """Add ``src``, ``dst``, ``kind`` and ``reason`` to rows that carry the tokens t1 and t2."""
+    """Add ``src``, ``dst``, ``kind`` and ``reason`` to rows that carry the tokens t1 and t2
+    (and ``bad_line``, the text of a malformed line, when the rows carry ``line``)."""
     t1, t2 = F.col("t1"), F.col("t2")
     typed = heads.withColumns({"src": to_long(t1), "dst": to_long(t2)})
     typed = typed.withColumn("kind", _kind(t1, F.col("src"), F.col("dst"), comment))
-    return typed.withColumn("reason", _reason(F.col("kind"), t1, t2))
+    typed = typed.withColumn("reason", _reason(F.col("kind"), t1, t2))
+    if "line" in heads.columns:
+        typed = typed.withColumn("bad_line", F.when(F.col("kind") == "malformed", F.col("line")))
+    return typed
 
 
 def line_heads(lines: DataFrame) -> DataFrame:
-    """(file, line_no, t1, t2): the first two tokens of every line, other columns dropped."""
+    """(file, line_no, line, t1, t2): the first two tokens of every line."""
     return lines.select(
-        "file", "line_no", first_token("line").alias("t1"), second_token("line").alias("t2")
+        "file",
+        "line_no",
+        "line",
+        first_token("line").alias("t1"),
+        second_token("line").alias("t2"),
     )
 
 
@@ -83,34 +91,51 @@ def _fail_on_malformed(classified: DataFrame) -> DataFrame:
     return classified.withColumn("kind", checked)
 
 
+def parse_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
+    """Every distinct line classified: (file, line_no, kind, reason, src, dst, bad_line).
+
+    The two head tokens are cut out of each line once, in the scan's projection, and the line
+    is classified there; the raw text is carried on (as ``bad_line``) only for malformed lines.
+    Copies of a line (same file and line_no) are then folded by one aggregate that shuffles
+    short tokens and numbers, never the line with its annotations.  Edges and the quarantine
+    are both filters over this one result, so a job that needs both parses the lines once.
+    """
+    heads = classify_heads(line_heads(lines.select("file", "line_no", "line")), comment)
+    return heads.groupBy("file", "line_no").agg(
+        F.first("kind").alias("kind"),
+        F.first("reason").alias("reason"),
+        F.first("src").alias("src"),
+        F.first("dst").alias("dst"),
+        F.first("bad_line").alias("bad_line"),
+    )
+
+
 def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None = "#") -> DataFrame:
     """Typed edges (file, line_no, src, dst) from a line table, one row per distinct line.
 
     Blank and comment lines are skipped.  Malformed lines are left out (see
     :func:`validate_edge_lines` for the quarantine), or, with ``strict=True``, fail the job.
-
-    The two head tokens are cut out of each line once, in the scan's projection; copies of a
-    line (same file and line_no) are then folded by an aggregate that shuffles only those short
-    tokens, never the line with its annotations.  Classification runs after that aggregate, so
-    the regular expression is not re-evaluated inside the filter that keeps the edges.
     """
-    heads = line_heads(lines).groupBy("file", "line_no").agg(
-        F.first("t1").alias("t1"), F.first("t2").alias("t2")
-    )
-    classified = classify_heads(heads, comment)
+    return edges_of(parse_edge_lines(lines, comment), strict)
+
+
+def edges_of(parsed: DataFrame, strict: bool = False) -> DataFrame:
+    """The edge rows (file, line_no, src, dst) of :func:`parse_edge_lines` output."""
     if strict:
-        classified = _fail_on_malformed(classified)
-    return classified.where(F.col("kind") == "edge").select(*EDGE_COLUMNS)
+        parsed = _fail_on_malformed(parsed)
+    return parsed.where(F.col("kind") == "edge").select(*EDGE_COLUMNS)
+
+
+def malformed_of(parsed: DataFrame) -> DataFrame:
+    """The malformed rows (file, line_no, line, reason) of :func:`parse_edge_lines` output."""
+    return parsed.where(F.col("kind") == "malformed").select(
+        "file", "line_no", F.col("bad_line").alias("line"), "reason"
+    )
 
 
 def validate_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Malformed lines with their reason: (file, line_no, line, reason), one row per line."""
-    return (
-        classify_edge_lines(lines.select("file", "line_no", "line"), comment)
-        .where(F.col("kind") == "malformed")
-        .select("file", "line_no", "line", "reason")
-        .dropDuplicates(["file", "line_no"])
-    )
+    return malformed_of(parse_edge_lines(lines, comment))
 
 
 def read_edge_list(
