@@ -6,7 +6,7 @@ write files put them in a new folder from :func:`linkrank.session.output_dir` un
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
@@ -14,6 +14,7 @@ from linkrank.operators.report import top_ranked
 from linkrank.plans import tables
 from linkrank.plans.pagerank import (
     DEFAULT_ITERATIONS,
+    hub_chunk,
     iterate_ranks,
     pagerank_edges,
     pagerank_history,
@@ -148,6 +149,28 @@ def repeated_edges(spark: SparkSession, base: str) -> DataFrame:
     return g.repeated_edges(edge_list(spark, base))
 
 
+def hub_sources(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` sources with the most edges, and how the rank loop will split them.
+
+    (rank_position, id, out_degree, edge_share, salts): ``edge_share`` is the source's part of
+    all edges and ``salts`` the number of pieces its edges are hashed into by the rank loop
+    (1 means not split).  Degrees come from a partial aggregate; the total is one scalar.
+    """
+    degrees = g.out_degree(edge_list(spark, base)).select("id", "out_degree")
+    degrees = materialize(degrees, reliable=False)
+    total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+    chunk = hub_chunk(total)
+    top = degrees.orderBy(F.col("out_degree").desc(), F.col("id").asc()).limit(k)
+    order = Window.orderBy(F.col("out_degree").desc(), F.col("id").asc())
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank_position"),
+        "id",
+        "out_degree",
+        (F.col("out_degree") / F.lit(float(total))).alias("edge_share"),
+        F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(chunk))).cast("int").alias("salts"),
+    )
+
+
 def prepare_graph_job(
     spark: SparkSession, base: str, path: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 Only the ranks change between rounds, so only the ranks move:
 
 1. The edges are keyed once by (src, salt), hash-partitioned on that key, sorted and persisted
-   (memory and disk).  The persisted copy keeps its partitioning, so a round joins against it
+   (memory and disk, replicated to a second executor on a cluster).  The persisted copy keeps its partitioning, so a round joins against it
    without shuffling the edges again.  Its lineage is the fixed parse of the input, so a lost
    block is recomputed from the input (the salt is a hash, not a random draw, so a recomputed
    edge lands in the same partition).
@@ -48,6 +48,12 @@ def empty_links() -> F.Column:
     return F.array().cast("array<bigint>")
 
 
+def hub_chunk(edge_count: int, chunk: int = DEFAULT_CHUNK, max_hubs: int = DEFAULT_MAX_HUBS) -> int:
+    """Edges per salt: at least ``chunk``, and large enough that at most ``max_hubs`` sources
+    (those with more edges than this) are split."""
+    return max(int(chunk), math.ceil(edge_count / max_hubs) if max_hubs else 0, 1)
+
+
 @dataclass
 class RankGraph:
     """The loop-invariant part of a ranking: kept edges, degrees and zero shares."""
@@ -86,7 +92,7 @@ def prepare_rank_graph(
     pairs = materialize(edges.select("src", "dst", F.xxhash64(*spread).alias("_h")), reliable=False)
     counts = materialize(pairs.groupBy("src").agg(F.count("*").alias("out_degree")), reliable=False)
     edge_count = counts.agg(F.sum("out_degree")).first()[0] or 0
-    chunk = max(int(chunk), math.ceil(edge_count / max_hubs) if max_hubs else 0, 1)
+    chunk = hub_chunk(edge_count, chunk, max_hubs)
     hubs = counts.where(F.col("out_degree") > chunk).select(
         "src", F.ceil(F.col("out_degree") / F.lit(chunk)).cast("int").alias("salts")
     )
@@ -102,6 +108,7 @@ def prepare_rank_graph(
     kept_edges = materialize(
         salted.repartition(num_partitions, "src", "salt").sortWithinPartitions("src", "salt"),
         reliable=False,
+        replicated=True,
     )
     # A projection of the persisted counts joined to the (broadcast, bounded) hub table.
     degrees = counts.join(hubs, "src", "left").select(

@@ -35,14 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 KEPT_TABLES = "linkrank-kept"
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+def kept_storage_level(spark: SparkSession) -> StorageLevel:
+    """Memory and disk, with a second copy on another executor when there is one.
+
+    The replica lets a persisted table outlive the loss of one executor without being
+    recomputed; a local session has a single block manager, so it keeps one copy.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        return StorageLevel.MEMORY_AND_DISK
+    return StorageLevel.MEMORY_AND_DISK_2
+
+
+def materialize(df: DataFrame, reliable: bool = True, replicated: bool = False) -> DataFrame:
     """Compute ``df`` once and keep it.
 
     With ``reliable`` and a checkpoint folder, the rows are written once as a Parquet table in
     that (shared) folder and the returned frame reads it: the lineage is cut, so a lost executor
     never replays the work that made it, and the plan of later steps stays small.  Otherwise the
     rows are persisted (memory and disk); a persisted copy keeps the plan's partitioning, and a
-    lost block is recomputed from lineage.
+    lost block is recomputed from lineage (``replicated`` keeps a second copy on a cluster).
     """
     spark = df.sparkSession
     base = checkpoint_dir(spark) if reliable else None
@@ -52,7 +63,8 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
         kept = spark.read.parquet(path)
         _written_tables[id(kept)] = (kept, path)
         return kept
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    level = kept_storage_level(spark) if replicated else StorageLevel.MEMORY_AND_DISK
+    kept = df.persist(level)
     kept.count()
     return kept
 
