@@ -19,7 +19,7 @@ from linkrank.plans.pagerank import (
     pagerank_edges,
     pagerank_history,
     prepare_rank_graph,
-    rank_round,
+    rank_fixed_point,
     source_ranks,
 )
 from linkrank.session import materialize, output_dir, release
@@ -330,33 +330,6 @@ def pagerank_fixed_point(
     base: str,
     tolerance: float = 1e-8,
     max_rounds: int = 1000,
-    alpha: float = 0.85,
-    bonus: float = 0.2,
 ) -> DataFrame:
-    """Rank the edge-list graph to the fixed point of the damped update: (id, rank, rounds).
-
-    The update is a contraction with factor ``alpha`` in the L1 norm, so after a round whose
-    total change is d, every rank is within ``alpha / (1 - alpha) * d`` of the fixed point.
-    Rounds run until that bound falls below ``tolerance * bonus`` -- a relative error of at most
-    ``tolerance`` for every node, as no rank is below ``bonus``.  One small aggregate per round
-    drives the test; the ranks are kept (and periodically checkpointed) between rounds.
-    """
-    graph = prepare_rank_graph(edge_list(spark, base))
-    ranks = materialize(source_ranks(graph), reliable=False)
-    rounds = 0
-    bound_factor = alpha / (1.0 - alpha)
-    while rounds < max_rounds:
-        rounds += 1
-        nxt = materialize(rank_round(graph, ranks, alpha, bonus), reliable=rounds % 10 == 0)
-        change = (
-            nxt.select("id", "rank")
-            .join(ranks.select("id", F.col("rank").alias("prev")), "id", "left")
-            .agg(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))))
-            .first()[0]
-            or 0.0
-        )
-        release(ranks)
-        ranks = nxt
-        if bound_factor * change <= tolerance * bonus:
-            break
-    return ranks.select("id", "rank", F.lit(rounds).cast("int").alias("rounds"))
+    """The edge-list graph ranked to the fixed point of the damped update: (id, rank, rounds)."""
+    return rank_fixed_point(edge_list(spark, base), tolerance, max_rounds)

@@ -63,3 +63,32 @@ def test_total_rank_law(spark, edges):
     assert sum(cur.values()) == pytest.approx(
         BONUS * len(nodes) + ALPHA * (sum(prev.values()) - dangling), rel=1e-12
     )
+
+
+def exact_fixed_point(edges):
+    """Solve r = bonus + alpha * M^T r exactly (dense linear system; small graphs only)."""
+    import numpy as np
+
+    nodes = sorted({s for s, _ in edges} | {d for _, d in edges})
+    index = {v: i for i, v in enumerate(nodes)}
+    degree = defaultdict(int)
+    for s, _ in edges:
+        degree[s] += 1
+    m = np.zeros((len(nodes), len(nodes)))
+    for s, d in edges:
+        m[index[d], index[s]] += 1.0 / degree[s]
+    ranks = np.linalg.solve(np.eye(len(nodes)) - ALPHA * m, np.full(len(nodes), BONUS))
+    return {v: ranks[index[v]] for v in nodes}
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edges=st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1, max_size=12))
+def test_fixed_point_within_tolerance(spark, edges):
+    from linkrank.plans.pagerank import rank_fixed_point
+
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["id"]: r["rank"] for r in rank_fixed_point(df, tolerance=1e-8).collect()}
+    want = exact_fixed_point(edges)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-6)
