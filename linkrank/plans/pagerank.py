@@ -3,21 +3,25 @@
 Only the ranks change between rounds, so only the ranks move:
 
 1. The edges are keyed once by (src, salt), hash-partitioned on that key, sorted and persisted
-   (memory and disk, replicated to a second executor on a cluster).  The persisted copy keeps its partitioning, so a round joins against it
-   without shuffling the edges again.  Its lineage is the fixed parse of the input, so a lost
-   block is recomputed from the input (the salt is a hash, not a random draw, so a recomputed
-   edge lands in the same partition).
+   (memory and disk, replicated to a second executor on a cluster).  The persisted copy keeps
+   its partitioning, so a round joins against it without shuffling the edges again.  Its
+   lineage is the fixed parse of the input, and the salt is a hash rather than a random draw,
+   so a recomputed block holds the same edges.
 2. A source with more than ``chunk`` edges is split over ``ceil(degree / chunk)`` salts, each
    edge hashed to one of them; its rank share is replicated to every salt.  So a hub that holds
    a third of all edges is spread over many tasks instead of one.  ``chunk`` grows with the
-   edge count so that at most ``max_hubs`` sources are split; the table of hubs is therefore
-   bounded by ``max_hubs`` rows and is the only side ever broadcast.
-3. A round joins the ranks (one row per node, shuffled on (src, salt)) to the kept edges with
-   a shuffled hash join built on the ranks, sums the shares per target with a partial
-   aggregate, and damps.  Nodes without in-edges get their ``bonus`` from a kept table of zero
-   shares that joins the same aggregate, so no second join is needed.
-4. Every ``checkpoint_every`` rounds the ranks are checkpointed to the checkpoint folder, which
-   cuts the lineage of the round chain: a lost executor costs at most that many rounds.
+   edge count so that at most ``max_hubs`` sources are split; the hub table is therefore
+   bounded by ``max_hubs`` rows, which is what makes broadcasting it safe.
+3. A round turns the ranks into shares, one row per (source, salt).  That row count is known
+   exactly in advance: at most ``broadcast_share_rows`` rows are broadcast to the edge
+   partitions; beyond that the shares are shuffled onto the (src, salt) partitioning of the
+   kept edges and joined with a shuffled hash join built on the shares.  The shares arriving
+   at each node are summed with a partial aggregate and damped.  Every source also adds one row
+   with a zero share and its degree to that aggregate, so nodes without in-edges get exactly
+   ``bonus`` and the next round has its divisor without a join.
+4. Every ``checkpoint_every`` rounds (and every round that is kept) the ranks are written as a
+   Parquet table in the checkpoint folder and read back, which cuts the lineage of the round
+   chain: a lost executor costs at most that many rounds, and plans stay small.
 5. Link arrays stay out of the loop and are attached once at the end.
 """
 
@@ -41,6 +45,9 @@ DEFAULT_ITERATIONS = 9
 DEFAULT_CHUNK = 1_000_000
 DEFAULT_MAX_HUBS = 100_000
 DEFAULT_CHECKPOINT_EVERY = 3
+# Per-round shares are broadcast only when there are at most this many (source, salt) rows,
+# about 32 MB as a hashed relation; beyond it the shares are shuffled to the kept edges.
+DEFAULT_BROADCAST_SHARE_ROWS = 1_000_000
 
 
 def empty_links() -> F.Column:
@@ -63,6 +70,8 @@ class RankGraph:
     counts: DataFrame  # src, out_degree -- kept; degrees is derived from it
     edge_count: int
     chunk: int
+    share_rows: int  # (source, salt) pairs: the exact row count of a round's shares
+    broadcast_share_rows: int = DEFAULT_BROADCAST_SHARE_ROWS
 
     def release(self) -> None:
         release(self.edges, self.counts)
@@ -115,7 +124,8 @@ def prepare_rank_graph(
         "src", "out_degree", F.coalesce(F.col("salts"), F.lit(1)).alias("salts")
     )
     release(pairs)
-    return RankGraph(kept_edges, degrees, counts, edge_count, chunk)
+    share_rows = degrees.agg(F.sum("salts")).first()[0] or 0
+    return RankGraph(kept_edges, degrees, counts, edge_count, chunk, share_rows)
 
 
 def _next_ranks(graph: RankGraph, arriving: DataFrame, alpha: float, bonus: float) -> DataFrame:
@@ -150,14 +160,20 @@ def rank_round(
     """One round from ranks (id, rank, out_degree, salts) to the next ones.
 
     A node without out-edges (null degree) sends nothing.  Each source's share is replicated to
-    its salts and meets the kept edges in a shuffled hash join built on the shares.
+    its salts and meets the kept edges: broadcast when the shares are known to be small,
+    otherwise in a shuffled hash join built on the shares, shuffled onto the edge partitioning.
     """
     shares = ranks.where(F.col("out_degree").isNotNull()).select(
         F.col("id").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("share"),
     )
-    arriving = graph.edges.join(shares.hint("shuffle_hash"), ["src", "salt"]).select(
+    if graph.share_rows <= graph.broadcast_share_rows:
+        # Size checked above: the shares have exactly share_rows rows.
+        shares = F.broadcast(shares)
+    else:
+        shares = shares.hint("shuffle_hash")
+    arriving = graph.edges.join(shares, ["src", "salt"]).select(
         F.col("dst").alias("id"), "share"
     )
     return _next_ranks(graph, arriving, alpha, bonus)
@@ -184,15 +200,16 @@ def iterate_ranks(
 ) -> list[DataFrame]:
     """Run ``rounds`` rounds from ``ranks``; returns the ranks after each round.
 
-    Without ``keep_each`` only every ``checkpoint_every``-th round and the last are kept, and
-    the earlier kept copies are released once the next one is materialised.
+    Without ``keep_each`` only every ``checkpoint_every``-th round before the last is kept (the
+    last round stays a lazy plan over at most that many rounds, for the caller's action), and
+    each kept copy is released once the next one is written.
     """
     out: list[DataFrame] = []
     kept: DataFrame | None = None
     current = ranks
     for k in range(1, rounds + 1):
         current = rank_round(graph, current, alpha, bonus)
-        if keep_each or k == rounds or (checkpoint_every and k % checkpoint_every == 0):
+        if keep_each or (checkpoint_every and k % checkpoint_every == 0 and k < rounds):
             current = materialize(current)
             if not keep_each:
                 release(kept)

@@ -120,6 +120,7 @@ def test_hub_salting_changes_nothing(spark):
     edges = edges_df(spark, pairs)
     plain = as_dict(iterate_ranks(g := prepare_rank_graph(edges), source_ranks(g), 9)[-1].collect())
     salted_graph = prepare_rank_graph(edges, chunk=3, max_hubs=0)
+    salted_graph.broadcast_share_rows = 0  # also take the shuffled-join path
     assert salted_graph.degrees.where("salts > 1").count() > 0
     salted = as_dict(iterate_ranks(salted_graph, source_ranks(salted_graph), 9)[-1].collect())
     assert set(plain) == set(salted)

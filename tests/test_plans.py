@@ -33,22 +33,35 @@ def test_jobs_stay_in_the_jvm(spark, data_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-def test_round_does_not_reshuffle_edges(spark, data_dir):
-    edges = basket.basket_edges_job(spark, f"{data_dir}/sf0.001")
-    graph = prepare_rank_graph(edges)
+def _round_plan(spark, graph):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = executed_plan(rank_round(graph, source_ranks(graph)))
+        return executed_plan(rank_round(graph, source_ranks(graph)))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    by_src_salt = re.findall(
-        r"Exchange hashpartitioning\(src#\d+L, salt#\d+, \d+\), ENSURE_REQUIREMENTS", plan
-    )
+
+
+SHARES_EXCHANGE = r"Exchange hashpartitioning\(src#\d+L, salt#\d+, \d+\), ENSURE_REQUIREMENTS"
+
+
+def test_round_does_not_reshuffle_edges(spark, data_dir):
+    edges = basket.basket_edges_job(spark, f"{data_dir}/sf0.001")
+    graph = prepare_rank_graph(edges)
+    graph.broadcast_share_rows = 0
+    plan = _round_plan(spark, graph)
     # Only the shares are shuffled onto the edge partitioning; the kept edges are read in place.
-    assert len(by_src_salt) == 1, plan
+    assert len(re.findall(SHARES_EXCHANGE, plan)) == 1, plan
     assert "ShuffledHashJoin" in plan
 
 
+def test_small_shares_are_broadcast(spark, data_dir):
+    edges = basket.basket_edges_job(spark, f"{data_dir}/sf0.001")
+    graph = prepare_rank_graph(edges)
+    assert graph.share_rows <= graph.broadcast_share_rows
+    plan = _round_plan(spark, graph)
+    assert "BroadcastHashJoin" in plan and not re.findall(SHARES_EXCHANGE, plan), plan
+
+
 def test_edge_parse_reads_only_needed_columns(spark, data_dir):
     plan = executed_plan(edge_graph.edge_list(spark, f"{data_dir}/sf0.001"))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
