@@ -105,24 +105,67 @@ def repeated_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_runs(edges: DataFrame, order: str = "line_no", within: str = "file") -> DataFrame:
+DEFAULT_SEGMENT_LINES = 1_000_000
+
+
+def adjacency_runs(
+    edges: DataFrame,
+    order: str = "line_no",
+    within: str = "file",
+    segment_lines: int = DEFAULT_SEGMENT_LINES,
+) -> DataFrame:
     """Group consecutive edges with the same source, in line order, into runs.
 
     A run is a maximal sequence of successive edges (by ``order`` inside each ``within`` group)
     that share a source; a source that comes back later starts a new run, and runs never span
-    groups.  One window sort per file flags every edge whose source differs from the previous
-    edge's and numbers the runs with a running sum of those flags.  The targets are gathered
-    with their positions so that line order survives the aggregation.
+    groups.  ``order`` must be unique within a group (a line number).
+
+    A file can be arbitrarily large, so no window spans a whole file.  Lines are cut into
+    segments of ``segment_lines`` consecutive line numbers; windows run inside a segment, and
+    the hand-over between segments (the source of the last edge before a segment, the start of
+    the run that is open when it begins) comes from a small table with one row per segment.
+    Each edge gets the line number of the first edge of its run, and the run's targets are
+    gathered with their positions so that line order survives the aggregation.
     Returns (file, run_start, id, links).
     """
-    by_file = Window.partitionBy(within).orderBy(order)
-    started = F.coalesce(F.lag("src").over(by_file) != F.col("src"), F.lit(True))
-    numbered = edges.select(within, order, "src", "dst", started.cast("int").alias("_start"))
-    numbered = numbered.withColumn(
-        "_run", F.sum("_start").over(by_file.rowsBetween(Window.unboundedPreceding, 0))
+    seg = F.floor(F.col(order) / F.lit(int(segment_lines))).alias("_seg")
+    rows = edges.select(within, order, "src", "dst", seg)
+    in_seg = Window.partitionBy(within, "_seg").orderBy(order)
+    rows = rows.withColumn("_prev", F.lag("src").over(in_seg))
+    segments = rows.groupBy(within, "_seg").agg(
+        F.min_by("src", order).alias("_first_src"),
+        F.min(order).alias("_first_line"),
+        F.max_by("src", order).alias("_last_src"),
+        F.max(
+            F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("src")), F.col(order))
+        ).alias("_inner_start"),
+    )
+    earlier = Window.partitionBy(within).orderBy("_seg")
+    carried_src = F.lag("_last_src").over(earlier)
+    segments = segments.withColumn("_carried_src", carried_src)
+    first_starts = F.col("_carried_src").isNull() | (F.col("_carried_src") != F.col("_first_src"))
+    segments = segments.withColumn(
+        "_seg_start",
+        F.coalesce(F.col("_inner_start"), F.when(first_starts, F.col("_first_line"))),
+    )
+    segments = segments.select(
+        within,
+        "_seg",
+        "_carried_src",
+        F.max("_seg_start")
+        .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried_start"),
+    )
+    rows = rows.join(segments, [within, "_seg"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carried_src"))
+    starts = F.when(prev.isNull() | (prev != F.col("src")), F.col(order))
+    rows = rows.withColumn("_start", starts)
+    run_start = F.coalesce(
+        F.max("_start").over(in_seg.rowsBetween(Window.unboundedPreceding, 0)),
+        F.col("_carried_start"),
     )
-    return numbered.groupBy(within, "_run").agg(
-        F.min(order).alias("run_start"),
+    rows = rows.select(within, order, "src", "dst", run_start.alias("run_start"))
+    return rows.groupBy(within, "run_start").agg(
         F.first("src").alias("id"),
         F.sort_array(F.collect_list(F.struct(order, "dst"))).getField("dst").alias("links"),
     ).select(within, "run_start", "id", "links")

@@ -161,3 +161,16 @@ def test_strict_state_run_fails_even_under_count(spark):
     assert state_from_lines(df).count() == 1
     with pytest.raises(Exception, match="malformed state line"):
         state_from_lines(df, strict=True).count()
+
+
+def test_runs_across_segments(spark):
+    """Tiny segments: runs that cross segment edges and gaps of non-edge lines stay whole."""
+    lines = ["1 3", "1 2", "# note", "1 5", "", "2 1", "2 2", "1 4", "x", "1 6", "3 3", "3 4"]
+    df = lines_df(spark, lines)
+    expected = [(1, 1, [3, 2, 5]), (6, 2, [1, 2]), (8, 1, [4, 6]), (11, 3, [3, 4])]
+    for segment in (1, 2, 3, 1000):
+        runs = sorted(
+            (r["run_start"], r["id"], list(r["links"]))
+            for r in adjacency_runs(edges_from_lines(df), segment_lines=segment).collect()
+        )
+        assert runs == expected, segment
