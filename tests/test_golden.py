@@ -132,3 +132,21 @@ def test_empty_edge_list(spark):
     empty = edges_df(spark, [])
     assert pagerank_edges(empty).collect() == []
     assert pagerank_edges(empty).columns == ["id", "rank", "links"]
+
+
+def test_basket_edges_with_repeats_and_small_pieces(spark):
+    from linkrank.plans.basket import basket_edges
+
+    rows = [
+        (1, 1, 10), (1, 2, 11), (1, 2, 11), (1, 2, 11), (1, 3, 12), (1, 3, 10), (1, 4, 10),
+        (2, 1, 20), (2, 1, 20), (3, 1, 30), (4, None, 40), (4, 1, None), (5, 2, 50), (5, 1, 51),
+    ]
+    lineitem = spark.createDataFrame(rows, "l_orderkey bigint, l_linenumber int, l_partkey bigint")
+    expected = sorted([
+        (1, 10, 11), (1, 11, 11), (1, 11, 11), (1, 11, 10), (1, 10, 12), (1, 12, 10),
+        (2, 20, 20), (5, 51, 50),
+    ])
+    # max_order_lines decides which orders are cut into pieces: none, those over 2 lines, all.
+    for pieces, chunk, max_lines in [(8, 1000, 1000), (1, 1000, 0), (3, 1, 2), (7, 2, 0)]:
+        got = sorted(tuple(r) for r in basket_edges(lineitem, pieces, chunk, max_lines).collect())
+        assert got == expected, (pieces, chunk, max_lines)
