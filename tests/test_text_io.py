@@ -42,12 +42,14 @@ def edge_pairs(df):
 
 
 def test_messy_edge_file(spark, scratch):
+    # Made-up edge file for the test: blank lines, tabs, CR, leading zeros, signs, extra tokens.
     write_text(scratch, "e.txt", "1\t2\n\n \t\n\t007  +3 extra\r\n-4 1")
     edges = read_edge_list(spark, scratch)
     assert edge_pairs(edges) == [(-4, 1), (1, 2), (7, 3)]
     assert sorted(r["line_no"] for r in edges.collect()) == [1, 4, 5]
 
 
+# Made-up, deliberately malformed edge lines for the test.
 @pytest.mark.parametrize(
     "line, reason",
     [
@@ -109,6 +111,7 @@ def test_state_layouts(spark, scratch):
     assert rows == {1: (1.0, [2, 3]), 2: (0.625, []), 3: (1.0, [1]), 4: (18669046.0, [])}
 
 
+# Made-up, deliberately malformed state lines for the test.
 @pytest.mark.parametrize(
     "line, reason",
     [("1", "one_token"), ("x 1.0 2", "bad_id"), ("1 x 2", "bad_rank"), ("1 1.0 1 1.0 ", "bad_link")],
