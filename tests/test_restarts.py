@@ -67,3 +67,44 @@ def test_stream_ingest_is_exactly_once_across_runs(spark, scratch):
     ]
     bad = spark.read.parquet(quarantine).collect()
     assert [(r["file"], r["line_no"], r["reason"]) for r in bad] == [("b.txt", 2, "one_token")]
+
+
+def test_incremental_batches_resume_and_match_a_full_build(spark, scratch):
+    import datetime
+
+    from linkrank.plans.incremental import incremental_adjacency
+
+    day1 = datetime.datetime(2026, 1, 5, 10, 0)
+    day2 = datetime.datetime(2026, 1, 7, 23, 0)
+    # Made-up edge-list lines for the test: three files landing on two days and one unknown.
+    rows = [
+        ("x.txt", 1, "1 2", None), ("x.txt", 2, "1 3", None),
+        ("y.txt", 1, "1 4", day1), ("y.txt", 2, "2 1", day1), ("y.txt", 3, "bad", day1),
+        ("z.txt", 1, "2 2", day2), ("z.txt", 2, "5 1", None),
+    ]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string, landed timestamp")
+    path = f"{scratch}/adjacency"
+    want = {1: [2, 3, 4], 2: [1, 2], 5: [1]}
+    got = {r["id"]: list(r["links"]) for r in incremental_adjacency(spark, lines, path).collect()}
+    assert got == want
+    # Batch 3 (the latest day) is undone: its snapshot loses its commit marker.
+    os.remove(os.path.join(path, "v=3", "_SUCCESS"))
+    again = {r["id"]: list(r["links"]) for r in incremental_adjacency(spark, lines, path).collect()}
+    assert again == want
+
+
+def test_feed_upsert_is_idempotent(spark, scratch):
+    from linkrank.plans.feed import upsert_adjacency_table
+
+    path = f"{scratch}/table"
+    adjacency = spark.createDataFrame([(1, [2, 3]), (4, [1])], "id bigint, links array<bigint>")
+    adjacency.write.parquet(f"{path}/v=0")
+    # Made-up link events for the test: a redelivered event and one with a removed target.
+    feed = spark.createDataFrame(
+        [(10, 1, 5, None, None), (10, 1, 5, None, None), (11, 7, 1, None, None), (12, 1, None, None, None)],
+        "event_id bigint, src bigint, dst bigint, created timestamp, ingested timestamp",
+    )
+    first = {r["id"]: (list(r["links"]), r["added"]) for r in upsert_adjacency_table(spark, path, feed, 1).collect()}
+    assert first == {1: ([2, 3, 5], 1), 4: ([1], 0), 7: ([1], 1)}
+    second = {r["id"]: list(r["links"]) for r in upsert_adjacency_table(spark, path, feed, 2).collect()}
+    assert second == {k: v[0] for k, v in first.items()}
