@@ -23,7 +23,7 @@ KINDS = ["email", "ip", "card", "phone"]
 
 ROUNDS = 3
 # A number is accepted when its patterns give it at least this confidence.
-CONFIDENCE = 0.9
+CONFIDENCE = 0.8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,9 +31,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
+_NUMBER = re.compile(r"(?<![0-9A-Za-z])\+?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")
 _ANY = re.compile(r"[0-9@]")
-_NOT_DIGIT = re.compile(r"[^0-9]")
+_DIGIT, _NOT_DIGIT = re.compile(r"[0-9]"), re.compile(r"[^0-9]")
 
 
 def _luhn(digits: str) -> bool:
@@ -72,9 +72,12 @@ def seed_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _context(text: str, begin: int, end: int, digits: int) -> list[str]:
-    """The lexical patterns around a number: the word before it and the word after it."""
+    """The lexical patterns around a number: the word before it and the word after it.
+
+    Patterns tell numbers of different length apart, and digits in the words don't matter.
+    """
     before, after = text[max(0, begin - 40) : begin].split()[-1:], text[end : end + 40].split()[:1]
-    return [f"{side} {word.lower()} {digits}" for side, words in (("after", before), ("before", after)) for word in words]
+    return [f"{side} {_DIGIT.sub('9', word.lower())} {digits}" for side, words in (("after", before), ("before", after)) for word in words]
 
 
 def mentions(text: str) -> list[tuple[int, int, str, str | None, list[str]]]:
@@ -230,5 +233,8 @@ def _listed(spans: str):
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and spans of personal data in every document."""
     found = personal_data(read_table(spark, tables, "documents"))
-    counts = [F.size(F.filter("seeds", lambda s, k=k: s.rank == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    ranks = F.transform("seeds", lambda s: s.rank)
+    counts = [
+        (F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)
+    ]
     return found.select("doc_id", *counts, F.sha2(_listed("seeds"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
