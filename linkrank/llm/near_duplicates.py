@@ -26,7 +26,7 @@ from linkrank.session import materialize
 TREES = 16
 DEPTH = 6
 # How many documents after it, in each sort order, a document is compared with.
-NEIGHBOURS = 6
+NEIGHBOURS = 4
 # A candidate may fall short of the wanted similarity by this many standard errors of the estimate.
 ERRORS = 4.5
 # How many typical members of a group speak for it when a document only touches the group.
@@ -44,9 +44,10 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """Rows (doc_id, text_hash, n_shingles, node, signature); equal sets have equal nodes.
+    """Rows (doc_id, text_hash, n_shingles, node, signature, sketch); equal sets have equal nodes.
 
-    ``node`` is a 128-bit digest of the shingle set, null for a document without words.
+    ``node`` is a 128-bit digest of the shingle set, null for a document without words, and ``sketch``
+    the lowest byte of each of the signature's hashes.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,13 +59,15 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 some = len(shingles) > 0
                 nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if some else None)
                 signed.append(_signature(shingles, factors) if some else None)
+            sketches = [x and x[3::4] for x in signed]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "node", "signature"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64())]
+                + [pa.array(x, pa.binary()) for x in (nodes, signed, sketches)],
+                ["doc_id", "text_hash", "n_shingles", "node", "signature", "sketch"],
             )
 
     return documents.select("doc_id", text_hash().alias("text_hash"), "text").mapInArrow(
-        compute, "doc_id long, text_hash long, n_shingles long, node binary, signature binary"
+        compute, "doc_id long, text_hash long, n_shingles long, node binary, signature binary, sketch binary"
     )
 
 
@@ -106,15 +109,14 @@ def _agreeing_neighbours(similarity: float):
 
 
 def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b, shared) of neighbours in any sort order of ``nodes`` (node, signature).
+    """Distinct pairs (a, b, shared) of neighbours in any sort order of ``nodes`` (node, signature, sketch).
 
     The rows are range-partitioned by key and node, so even a crowd of equal keys is spread over
     tasks.  Two neighbours on both sides of a partition's edge are met in the other orders.
     """
     width = 4 * DEPTH
-    sketch = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(_HASHES - 1)), lambda i: F.hex(F.substring("signature", 4 * i + 4, 1))), "")
     ordered = (
-        nodes.select("node", "signature", F.unhex(sketch).alias("sketch"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+        nodes.select("node", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
         .select("tree", F.substring("signature", F.col("tree") * width + 1, F.lit(width)).alias("key"), "node", "sketch")
         .repartitionByRange("tree", "key", "node")
         .sortWithinPartitions("tree", "key", "node")
@@ -176,22 +178,24 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.filter("a_group != b_group")
 
 
-def _to_typical_members(both: DataFrame, groups: DataFrame) -> DataFrame:
+def _to_typical_members(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a node and the typical members of each other group that it has a candidate in.
 
-    Typical members agree best with their own candidates on average.  ``both`` has each candidate
-    pair in both directions.
+    Typical members agree best with their own candidates on average.
     """
     order = Window.partitionBy("b_group").orderBy(F.desc("typical"), "b")
     members = (
-        both.groupBy(F.col("a").alias("b"))
+        pairs.select("shared", F.explode(F.array("a", "b")).alias("b"))
+        .groupBy("b")
         .agg(F.avg("shared").alias("typical"))
         .join(groups.select(F.col("node").alias("b"), F.col("component").alias("b_group")), "b")
         .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= TYPICAL)
         .select("b", "b_group")
     )
-    return _between_groups(both, groups).select("a", "b_group").distinct().join(members, "b_group").select("a", "b")
+    apart = _between_groups(pairs, groups)
+    apart = apart.select("a", "b_group").union(apart.select("b", "a_group")).distinct()
+    return apart.join(members, "b_group").select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -209,7 +213,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     nodes = materialize(
         signed.filter("node is not null")
         .groupBy("node")
-        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "signature")).alias("first"))
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "signature", "sketch")).alias("first"))
         .select("node", "first.*")
     )
     pairs = materialize(candidate_pairs(nodes, similarity))
@@ -226,10 +230,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: floa
     apart = _between_groups(pairs.join(best, ["a", "b"], "left_anti"), connected_components(links))
     links = materialize(links.unionByName(_confirmed(apart.select("a", "b"), sets, similarity)))
     found = materialize(connected_components(links))
-    links = links.unionByName(_confirmed(_to_typical_members(both, found), sets, similarity))
+    links = links.unionByName(_confirmed(_to_typical_members(pairs, found), sets, similarity))
     found = connected_components(links)
 
-    groups = nodes.drop("signature").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = nodes.drop("signature", "sketch").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = groups.groupBy("component").agg(F.min(F.struct("unnamed", "doc_id", "text_hash")).alias("first"))
     named = groups.join(firsts, "component").select(
         "node", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("component_hash")
