@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,12 @@ class PieceEncoder:
             return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a model file, which a Python worker keeps from task to task."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
     """``documents`` with the columns piece_ids (with begin and end) and decoded.
 
@@ -127,7 +134,7 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
     documents = documents.drop("piece_ids", "decoded")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
@@ -153,7 +160,7 @@ def piece_digests(documents: DataFrame, model: str) -> DataFrame:
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             sizes, ids, texts = [], [], []
             for text in batch.column("text"):

@@ -13,6 +13,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -28,7 +29,7 @@ MAGIC = b"DAC1"
 # Segments are closed at the first document end after this many tokens.
 SEGMENT_TOKENS = 1 << 18
 # Pieces of text whose ids a task remembers; about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 END_ID = 2
 
 _WORD = 64
@@ -105,7 +106,11 @@ class TextEncoder:
     tokenizer always begins a new word, so the ids equal those of the whole text.
     """
 
-    _DOUBLE_SPACE = re.compile(r"\s\s|\A\s|\s\Z|[\x1c-\x1f\x85\u180e]")
+    _DOUBLE_SPACE = re.compile(r"\s\s")
+    # Characters that not every library counts as white space, or the other way round.
+    _DISPUTED = "\0\x1c\x1d\x1e\x1f\x85\u180e"
+    # New pieces that are encoded together.
+    _TOGETHER = 256
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -113,18 +118,32 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for piece, i in vocabulary.items() if piece.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, pieces: list[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
+        spaced = [p for p in pieces if p[:1] == " "]
+        rest = [p for p in pieces if p[:1] != " "]
+        self.known |= {p: ids.tobytes() for p, ids in zip(rest, self._library(rest))}
+        # Only the first token of a spaced piece begins with a space, which tells joined ones apart.
+        groups = [spaced[k : k + self._TOGETHER] for k in range(0, len(spaced), self._TOGETHER)]
+        for group, ids in zip(groups, self._library(["".join(g) for g in groups])):
+            begins = (4 * np.flatnonzero(self.after_space[ids])).tolist()
+            data = ids.tobytes()
+            self.known |= {p: data[b:e] for p, b, e in zip(group, begins, [*begins[1:], len(data)], strict=True)}
 
     def encode(self, text: str) -> np.ndarray:
-        if self._DOUBLE_SPACE.search(text):
-            return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in text else [text]
+        odd = self._DOUBLE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace()
+        if odd or any(c in text for c in self._DISPUTED):
+            return self._library([text])[0]
+        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         known = self.known
         try:
             return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
@@ -135,6 +154,12 @@ class TextEncoder:
             return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a file, which a Python worker keeps from task to task."""
+    return TextEncoder(path)
+
+
 def write_token_codes(documents: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
     """Encode all texts, in ascending doc_id order, to a new folder of packed segments.
 
@@ -146,7 +171,7 @@ def write_token_codes(documents: DataFrame, tokenizer: str, path: str, end_id: i
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         segment, first, ids, sizes, tokens = count(), 0, [], [], []
 
         def close() -> pa.RecordBatch:
