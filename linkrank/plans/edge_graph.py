@@ -325,11 +325,6 @@ def rank_changes_by_round(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def pagerank_fixed_point(
-    spark: SparkSession,
-    base: str,
-    tolerance: float = 1e-8,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def pagerank_fixed_point(spark: SparkSession, base: str, tolerance: float = 1e-7) -> DataFrame:
     """The edge-list graph ranked to the fixed point of the damped update: (id, rank, rounds)."""
-    return rank_fixed_point(edge_list(spark, base), tolerance, max_rounds)
+    return rank_fixed_point(edge_list(spark, base), tolerance)

@@ -332,43 +332,37 @@ def pagerank_history(
     return edges.sparkSession.read.parquet(path).select("iteration", "id", "rank", "links")
 
 
+def rounds_to_settle(change: float, tolerance: float, alpha: float, bonus: float) -> int:
+    """Rounds after which every rank is within ``tolerance`` (relative) of the fixed point.
+
+    ``change`` is the total change of the first round.  The update shrinks distances in the L1 norm by
+    ``alpha``, so after k rounds the fixed point is at most alpha^k / (1 - alpha) * change away, and
+    no rank is below ``bonus``.
+    """
+    wanted = tolerance * bonus * (1.0 - alpha)
+    return 1 if change * alpha <= wanted else math.ceil(math.log(wanted / change) / math.log(alpha))
+
+
 def rank_fixed_point(
     edges: DataFrame,
-    tolerance: float = 1e-8,
-    max_rounds: int = 1000,
+    tolerance: float = 1e-7,
     alpha: float = DEFAULT_ALPHA,
     bonus: float = DEFAULT_BONUS,
     initial: float = DEFAULT_INITIAL_RANK,
-    check_every: int = 5,
 ) -> DataFrame:
     """Rank an edge list to the fixed point of the damped update: (id, rank, rounds).
 
-    The update is a contraction with factor ``alpha`` in the L1 norm, so after a round whose
-    total change is d, every rank is within ``alpha / (1 - alpha) * d`` of the fixed point.
-    Every ``check_every`` rounds one small aggregate measures d; the loop stops once that bound
-    falls below ``tolerance * bonus`` -- a relative error of at most ``tolerance`` for every
-    node, as no rank is below ``bonus``.  Each round's ranks are written to the checkpoint
-    folder and read back, so the plan of a round never grows with the rounds before it.
+    The first round's total change tells how many rounds are needed for a relative error of at
+    most ``tolerance`` in every rank (see :func:`rounds_to_settle`).
     """
     graph = prepare_rank_graph(edges)
-    ranks = materialize(source_ranks(graph, initial), reliable=False)
-    rounds = 0
-    bound_factor = alpha / (1.0 - alpha)
-    while rounds < max_rounds:
-        rounds += 1
-        nxt = materialize(rank_round(graph, ranks, alpha, bonus))
-        done = False
-        if rounds % check_every == 0 or rounds == max_rounds:
-            change = (
-                nxt.select("id", "rank")
-                .join(ranks.select("id", F.col("rank").alias("prev")), "id", "left")
-                .agg(F.sum(F.abs(F.col("rank") - F.coalesce(F.col("prev"), F.lit(0.0)))))
-                .first()[0]
-                or 0.0
-            )
-            done = bound_factor * change <= tolerance * bonus
-        release(ranks)
-        ranks = nxt
-        if done:
-            break
+    start = source_ranks(graph, initial)
+    ranks = materialize(rank_round(graph, start, alpha, bonus))
+    before = start.select("id", F.col("rank").alias("before"))
+    moved = F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0)))
+    change = ranks.select("id", "rank").join(before, "id", "left").agg(F.sum(moved)).first()[0] or 0.0
+    rounds = rounds_to_settle(change, tolerance, alpha, bonus)
+    if rounds > 1:
+        first, ranks = ranks, iterate_ranks(graph, ranks, rounds - 1, alpha, bonus)[-1]
+        release(first)
     return ranks.select("id", "rank", F.lit(rounds).cast("int").alias("rounds"))

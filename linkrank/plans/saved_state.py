@@ -119,16 +119,13 @@ def pagerank_job(spark: SparkSession, base: str, path: str | None = None) -> Dat
     """The ranking job: nine rounds over the saved state, each round written to its folder.
 
     Malformed lines go to ``<path>/quarantine``.  Round k is written in the ranked layout to
-    ``<path>/round-k`` (each file ordered by id); an error in any round stops the job.
+    ``<path>/round-k`` (each file ordered by id); an error in any round stops the job,
+    and running it again on the same ``path`` continues after the last committed round.
     Returns the round-9 state (id, rank, links).
     """
     path = path or output_dir(spark, "pagerank")
-    malformed_rank_lines(spark, base).write.mode("errorifexists").parquet(f"{path}/quarantine")
-    rounds, adjacency = pagerank_rounds(state(spark, base), DEFAULT_ITERATIONS)
-    adjacency = materialize(adjacency, reliable=False)
-    for k, ranks in enumerate(rounds, start=1):
-        write_rank_state(attach_adjacency(ranks, adjacency), f"{path}/round-{k}")
-    return attach_adjacency(rounds[-1], adjacency)
+    malformed_rank_lines(spark, base).write.mode("overwrite").parquet(f"{path}/quarantine")
+    return run_rounds_to_folders(spark, state(spark, base), 0, DEFAULT_ITERATIONS, path)
 
 
 def resume_pagerank(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -30,43 +30,39 @@ EDGE_LINE_SCHEMA = StructType(
 
 
 def edge_line_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, schema: StructType = EDGE_LINE_SCHEMA
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, schema: StructType = EDGE_LINE_SCHEMA
 ) -> DataFrame:
-    """A stream of edge lines from the Parquet files landing in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+    """A stream of edge lines from the Parquet files landing in ``folder``, oldest first.
 
+    ``files_per_trigger`` bounds the files of one batch; by default a batch takes all that landed.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
-def _overwrite_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file")
-        .parquet(path)
-    )
 
+def _write_new_lines(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Write the lines that no other batch has; a repeated batch replaces its own folder."""
+    new = lines.dropDuplicates(["file", "line_no"])
+    if batch_id > 0:
+        earlier = lines.sparkSession.read.schema("file string, line_no bigint, batch int").parquet(path)
+        earlier = earlier.where(F.col("batch") < batch_id).join(lines.select("file").distinct(), "file", "left_semi")
+        new = new.join(earlier, ["file", "line_no"], "left_anti")
+    new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def write_edge_batch(batch: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Parse one batch of lines; upsert its edges and malformed lines by file."""
+
+def write_edge_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
+    """Parse one batch of lines and add the edges and malformed lines that are new.
+
+    Lines are told apart by file and number, so lines that are delivered again, in whole files or
+    in part, change nothing, and one file may come over several batches.
+    """
     classified = classify_edge_lines(batch.select("file", "line_no", "line")).persist()
     try:
-        edges = (
-            classified.where(F.col("kind") == "edge")
-            .select(*EDGE_COLUMNS)
-            .dropDuplicates(["file", "line_no"])
-        )
-        _overwrite_by_file(edges, table_path)
-        malformed = (
-            classified.where(F.col("kind") == "malformed")
-            .select("file", "line_no", "line", "reason")
-            .dropDuplicates(["file", "line_no"])
-        )
-        if not malformed.isEmpty():
-            _overwrite_by_file(malformed, quarantine_path)
+        _write_new_lines(classified.where(F.col("kind") == "edge").select(*EDGE_COLUMNS), table_path, batch_id)
+        malformed = classified.where(F.col("kind") == "malformed")
+        _write_new_lines(malformed.select("file", "line_no", "line", "reason"), quarantine_path, batch_id)
     finally:
         classified.unpersist()
 
@@ -86,7 +82,7 @@ def ingest_edge_stream(
     """
     writer = (
         lines.writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda batch, _: write_edge_batch(batch, table_path, quarantine_path))
+        .foreachBatch(lambda batch, batch_id: write_edge_batch(batch, batch_id, table_path, quarantine_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -35,15 +35,16 @@ ADJACENCY_COLUMNS = ["id", "links", "out_degree", "last_ingested"]
 
 
 def feed_stream(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, schema: StructType = FEED_SCHEMA
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, schema: StructType = FEED_SCHEMA
 ) -> DataFrame:
-    """A stream of link events from the Parquet files landing in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+    """A stream of link events from the Parquet files landing in ``folder``, oldest first.
+
+    ``files_per_trigger`` bounds the files of one batch; by default a batch takes all that landed.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def unique_events(feed: DataFrame) -> DataFrame:

@@ -59,11 +59,11 @@ def test_stream_ingest_is_exactly_once_across_runs(spark, scratch):
     assert run() == [("a.txt", 1, 1, 2), ("a.txt", 2, 2, 3), ("b.txt", 1, 3, 1)]
     # A rerun over the same checkpoint picks up nothing new.
     assert run() == [("a.txt", 1, 1, 2), ("a.txt", 2, 2, 3), ("b.txt", 1, 3, 1)]
-    # The lines of a.txt delivered again, plus a new file: a.txt is replaced, not doubled.
-    write_lines(spark, landing, "3", [("a.txt", 1, "1 2", None), ("a.txt", 2, "2 3", None)])
+    # One line of a.txt delivered again with one that is new, plus a new file.
+    write_lines(spark, landing, "3", [("a.txt", 1, "1 2", None), ("a.txt", 3, "7 8", None)])
     write_lines(spark, landing, "4", [("c.txt", 1, "5 6", None)])
     assert run() == [
-        ("a.txt", 1, 1, 2), ("a.txt", 2, 2, 3), ("b.txt", 1, 3, 1), ("c.txt", 1, 5, 6)
+        ("a.txt", 1, 1, 2), ("a.txt", 2, 2, 3), ("a.txt", 3, 7, 8), ("b.txt", 1, 3, 1), ("c.txt", 1, 5, 6)
     ]
     bad = spark.read.parquet(quarantine).collect()
     assert [(r["file"], r["line_no"], r["reason"]) for r in bad] == [("b.txt", 2, "one_token")]
@@ -106,5 +106,53 @@ def test_feed_upsert_is_idempotent(spark, scratch):
     )
     first = {r["id"]: (list(r["links"]), r["added"]) for r in upsert_adjacency_table(spark, path, feed, 1).collect()}
     assert first == {1: ([2, 3, 5], 1), 4: ([1], 0), 7: ([1], 1)}
-    second = {r["id"]: list(r["links"]) for r in upsert_adjacency_table(spark, path, feed, 2).collect()}
-    assert second == {k: v[0] for k, v in first.items()}
+    second = {r["id"]: (list(r["links"]), r["added"]) for r in upsert_adjacency_table(spark, path, feed, 2).collect()}
+    assert second == first
+    # A run that stopped after listing its events, before its snapshot, is done again in full.
+    os.remove(f"{path}/v=2/_SUCCESS")
+    assert {r["id"]: (list(r["links"]), r["added"]) for r in upsert_adjacency_table(spark, path, feed, 2).collect()} == first
+
+
+def test_files_that_land_late_are_read_by_the_next_run(spark, scratch):
+    import datetime
+
+    from linkrank.plans.incremental import incremental_adjacency
+
+    schema = "file string, line_no bigint, line string, landed timestamp"
+    day = datetime.datetime(2026, 1, 5, 10, 0)
+    # Made-up edge-list lines for the test.
+    rows = [("x.txt", 1, "1 2", day), ("y.txt", 1, "2 3", day + datetime.timedelta(days=3))]
+    late = [
+        ("same.txt", 1, "1 4", day + datetime.timedelta(hours=2)),
+        ("earlier.txt", 1, "1 5", day - datetime.timedelta(days=9)),
+        ("unknown.txt", 1, "1 6", None),
+    ]
+
+    def links(rows):
+        found = incremental_adjacency(spark, spark.createDataFrame(rows, schema), f"{scratch}/table").collect()
+        return {r["id"]: list(r["links"]) for r in found}
+
+    assert links(rows) == {1: [2], 2: [3]}
+    assert links(rows + late) == {1: [2, 4, 5, 6], 2: [3]}
+    assert links(rows + late) == {1: [2, 4, 5, 6], 2: [3]}
+
+
+def test_rounds_are_committed_before_the_next_one_starts(spark, scratch, monkeypatch):
+    from linkrank.plans import rounds
+
+    state = prepare_graph(spark.createDataFrame(BASIC, "src bigint, dst bigint"))
+    write, written = rounds.write_rank_state, []
+
+    def failing(ranks, path, mode):
+        if path.endswith("round-3") and len(written) == 2:
+            raise RuntimeError("made up for the test")
+        written.append(path)
+        write(ranks, path, mode=mode)
+
+    monkeypatch.setattr(rounds, "write_rank_state", failing)
+    with pytest.raises(RuntimeError):
+        run_rounds_to_folders(spark, state, 0, 4, scratch)
+    assert [is_committed(spark, round_folder(scratch, k)) for k in range(1, 5)] == [True, True, False, False]
+    written.append("")
+    assert ranks(run_rounds_to_folders(spark, state, 0, 4, scratch)) == pytest.approx(ranks(pagerank(state, 4)))
+    assert [p[-7:] for p in written[3:]] == ["round-3", "round-4"]
