@@ -23,8 +23,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from linkrank.llm.tables import read_table
 
 SPACE = "▁"
-# Words whose ids a task remembers; about 200 bytes each.
-REMEMBERED = 400_000
+# Words, and parts of words, whose ids a task remembers; about 200 bytes each.
+REMEMBERED = 300_000
+
+# Marks that often follow a word, and the letters after which a piece may never hold them.
+MARKS = "\n.,;:!?$%&*#|\"')("
+LETTER = "[A-Za-z\u00c0-\u024f]"
 
 
 class PieceEncoder:
@@ -36,51 +40,71 @@ class PieceEncoder:
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         size = self.library.get_piece_size()
         self.begin, self.end = self.library.bos_id(), self.library.eos_id()
-        self.scores: dict[str, tuple[float, int]] = {}
+        self.ids: dict[str, int] = {}
+        self.order: dict[str, float] = {}  # the best score comes first
         self.bytes: dict[int, int] = {}
         for i in range(size):
             piece = self.library.id_to_piece(i)
             if self.library.is_byte(i):
                 self.bytes[int(piece[1:-1], 16)] = i
             elif not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_unused(i)):
-                self.scores[piece] = (self.library.get_score(i), i)
+                self.ids[piece], self.order[piece] = i, -self.library.get_score(i)
         # Words can be encoded alone if no piece reaches from one word into the next, and if the
         # model only marks spaces and puts one before the text.
-        crosses = any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
+        crosses = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         probe = " a  ﬁ① b\t"
         self.by_word = not crosses and self.library.normalize(probe) == SPACE + probe.replace(" ", SPACE)
+        cut = [c for c in MARKS if not any(re.search(LETTER + re.escape(c), piece) for piece in self.ids)]
+        self._cut = re.compile(f"(?<={LETTER})(?=[{re.escape(''.join(cut))}])") if cut else re.compile(r"(?!)")
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, list[int]] = {}
         self.corrected = 0
 
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of a word in which spaces are marked.
+
+        It is merged in parts where no piece of the vocabulary can reach from one into the next.
+        """
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        ids = []
+        for part in self._cut.split(word):
+            if part not in self.parts:
+                self.parts[part] = self.merge(part)
+            ids += self.parts[part]
+        return ids
+
     def merge(self, word: str) -> list[int]:
-        """Ids of a word in which spaces are marked."""
-        symbols: list[str] = list(word)
-        after = [*range(1, len(symbols)), -1]
-        before = [*range(-1, len(symbols) - 1)]
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right >= 0:
-                pair = symbols[left] + symbols[right]
-                if pair in self.scores:
-                    heapq.heappush(agenda, (-self.scores[pair][0], left, right, pair))
-
-        for i in range(len(symbols) - 1):
-            propose(i, i + 1)
+        """Ids of a run of characters, from an agenda of the pairs that can be joined."""
+        score = self.order.get
+        symbols = list(word)
+        after, before = [*range(1, len(word)), -1], [*range(-1, len(word) - 1)]
+        agenda = []
+        for i in range(len(word) - 1):
+            pair = word[i : i + 2]
+            if (order := score(pair)) is not None:
+                agenda.append((order, i, i + 1, pair))
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, pair = heapq.heappop(agenda)
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been joined with another since
             symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            following, previous = after[right], before[left]
+            after[left] = following
+            if following >= 0:
+                before[following] = left
+                joined = pair + symbols[following]
+                if (order := score(joined)) is not None:
+                    heapq.heappush(agenda, (order, left, following, joined))
+            if previous >= 0:
+                joined = symbols[previous] + pair
+                if (order := score(joined)) is not None:
+                    heapq.heappush(agenda, (order, previous, left, joined))
         ids = []
         for symbol in filter(None, symbols):
-            if symbol in self.scores:
-                ids.append(self.scores[symbol][1])
+            if symbol in self.ids:
+                ids.append(self.ids[symbol])
             elif self.bytes:
                 ids += [self.bytes[b] for b in symbol.encode()]
             else:
@@ -91,7 +115,7 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for word, theirs in zip(words, self.library.encode([w[1:].replace(SPACE, " ") for w in words], num_threads=1)):
-            ours = self.merge(word)
+            ours = self.word_ids(word)
             if word == SPACE:  # the library adds this mark only before a text that isn't empty
                 theirs = ours
             self.corrected += ours != theirs

@@ -29,7 +29,7 @@ MAGIC = b"DAC1"
 # Segments are closed at the first document end after this many tokens.
 SEGMENT_TOKENS = 1 << 18
 # Pieces of text whose ids a task remembers; about 200 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 900_000
 END_ID = 2
 
 _WORD = 64
