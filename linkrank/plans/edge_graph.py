@@ -20,6 +20,7 @@ from linkrank.plans.pagerank import (
     pagerank_history,
     prepare_rank_graph,
     rank_fixed_point,
+    rank_round,
     source_ranks,
 )
 from linkrank.session import materialize, output_dir, release
@@ -29,6 +30,7 @@ from linkrank.sources.edge_list import (
     edges_of,
     malformed_of,
     parse_edge_lines,
+    text_edges_from_lines,
     validate_edge_lines,
 )
 from linkrank.sources.rank_state import state_from_lines
@@ -240,6 +242,50 @@ def edges_to_ranks(spark: SparkSession, base: str) -> DataFrame:
     return pagerank_edges(edge_list(spark, base), DEFAULT_ITERATIONS)
 
 
+def text_edges_to_ranks(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Nine rounds over an edge list whose node ids are text: (id, rank, links).
+
+    Ids are compared exactly as written, so ``7`` and ``007`` are two nodes.  Lines with one token
+    are written to a quarantine table.
+    """
+    lines = tables.edge_lines(spark, base)
+    malformed = validate_edge_lines(lines).where("reason = 'one_token'")
+    malformed.write.mode("errorifexists").parquet(path or output_dir(spark, "edge-quarantine"))
+    return pagerank_edges(text_edges_from_lines(lines), DEFAULT_ITERATIONS)
+
+
+def strongest_supporters(edges: DataFrame, rounds: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """For each node with an in-edge, the node that passes it the most rank in the last round.
+
+    Columns: id, rank (after ``rounds`` rounds), supporters (distinct nodes that link to it),
+    top_supporter and support.  Supports within 1e-12 relative of the largest are equal; the
+    lowest id among them is named.
+    """
+    graph = prepare_rank_graph(edges)
+    before = source_ranks(graph)
+    if rounds > 1:
+        before = iterate_ranks(graph, before, rounds - 1)[-1]
+    share = before.where("out_degree is not null").select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
+    )
+    pairs = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("edges"))
+    passed = materialize(pairs.join(share, "src").select("src", "dst", (F.col("edges") * F.col("share")).alias("passed")))
+    largest = passed.groupBy("dst").agg(F.count("*").alias("supporters"), F.max("passed").alias("support"))
+    named = (
+        passed.join(largest, "dst")
+        .where(F.col("passed") >= F.col("support") * (1 - 1e-12))
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.first("supporters").alias("supporters"), F.min("src").alias("top_supporter"), F.first("support").alias("support"))
+    )
+    ranks = rank_round(graph, before).select("id", "rank")
+    return ranks.join(named, "id").select("id", "rank", "supporters", "top_supporter", "support")
+
+
+def rank_supporters(spark: SparkSession, base: str) -> DataFrame:
+    """Who passes each node of the edge-list graph the most rank in round nine."""
+    return strongest_supporters(edge_list(spark, base))
+
+
 def top_ranked_nodes(spark: SparkSession, base: str) -> DataFrame:
     """The twenty highest-ranked nodes after nine rounds: (rank_position, id, rank)."""
     ranks = pagerank_edges(

@@ -227,7 +227,7 @@ def source_ranks(graph: RankGraph, initial: float = DEFAULT_INITIAL_RANK) -> Dat
 def attach_adjacency(ranks: DataFrame, adjacency: DataFrame) -> DataFrame:
     """(id, rank, links) with every ranked node's links ascending, [] when it has none."""
     return ranks.join(adjacency, "id", "left").select(
-        "id", "rank", F.coalesce(F.col("links"), empty_links()).alias("links")
+        "id", "rank", F.coalesce(F.col("links"), F.array().cast(adjacency.schema["links"].dataType)).alias("links")
     )
 
 

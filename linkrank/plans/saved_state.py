@@ -16,7 +16,7 @@ from linkrank.plans.pagerank import DEFAULT_ITERATIONS, attach_adjacency, pagera
 from linkrank.plans.rounds import run_rounds_to_folders
 from linkrank.session import materialize, output_dir
 from linkrank.sources.lines import read_text_lines
-from linkrank.sources.rank_state import STATE_COLUMNS, state_from_lines, validate_rank_lines
+from linkrank.sources.rank_state import STATE_COLUMNS, repair_self_links, state_from_lines, validate_rank_lines
 from linkrank.sources.sinks import write_rank_state
 
 RESUMED_FROM_ROUND = 5
@@ -44,6 +44,21 @@ def quarantine_rank_lines(spark: SparkSession, base: str, path: str | None = Non
     return spark.read.parquet(path)
 
 
+def repair_state_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Mend state lines with false ``1.0`` links: (file, line_no, id, rank, links, repaired).
+
+    The readable rows are written as a state folder, ``<path>/state``, that the ranking job can
+    start from, and all other lines to ``<path>/quarantine``.  The input stays as it is.
+    """
+    path = path or output_dir(spark, "repaired-state")
+    mended = materialize(repair_self_links(tables.rank_lines(spark, base)).where("kind != 'blank'"))
+    rejected = mended.where("kind = 'malformed'").select("file", "line_no", "line", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{path}/quarantine")
+    rows = mended.where("kind = 'state'").select("file", "line_no", *STATE_COLUMNS, "repaired")
+    write_rank_state(rows, f"{path}/state")
+    return rows
+
+
 def adjacency_to_edges(spark: SparkSession, base: str) -> DataFrame:
     """One (src, dst) per link entry of every state row."""
     return g.adjacency_to_edges(state(spark, base))

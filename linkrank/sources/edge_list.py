@@ -116,7 +116,26 @@ def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None
     Blank and comment lines are skipped.  Malformed lines are left out (see
     :func:`validate_edge_lines` for the quarantine), or, with ``strict=True``, fail the job.
     """
-    return edges_of(parse_edge_lines(lines, comment), strict)
+    if strict:
+        return edges_of(parse_edge_lines(lines, comment), strict)
+    heads = classify_heads(line_heads(lines.select("file", "line_no", "line")), comment)
+    is_edge = F.col("kind") == "edge"
+    # Only numbers are folded here, so Spark can use a hash aggregate instead of sorting.
+    folded = heads.groupBy("file", "line_no").agg(
+        F.first(F.when(is_edge, F.col("src"))).alias("src"), F.first(F.when(is_edge, F.col("dst"))).alias("dst")
+    )
+    return folded.where("src is not null and dst is not null").select(*EDGE_COLUMNS)
+
+
+def text_edges_from_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
+    """Edges (file, line_no, src, dst) whose node ids are the exact text of a line's first two tokens.
+
+    Every line that is neither blank nor a comment and has two tokens is an edge, whatever they hold.
+    """
+    t1, t2 = F.col("t1"), F.col("t2")
+    wanted = t2 != "" if comment is None else (t2 != "") & ~t1.startswith(comment)
+    heads = line_heads(lines.select("file", "line_no", "line")).where(wanted)
+    return heads.groupBy("file", "line_no").agg(F.first("t1").alias("src"), F.first("t2").alias("dst"))
 
 
 def edges_of(parsed: DataFrame, strict: bool = False) -> DataFrame:

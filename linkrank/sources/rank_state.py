@@ -14,7 +14,7 @@ line is malformed, with the reason ``one_token``, ``bad_id``, ``bad_rank`` or ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import to_double, to_long, tokens
@@ -100,6 +100,23 @@ def validate_rank_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_self_links(lines: DataFrame) -> DataFrame:
+    """Classify state lines after dropping each ``1.0`` that follows a link to the line's own id.
+
+    A faulty converter wrote ``1.0`` after every token equal to the id.  Returns one row for each
+    distinct line: file, line_no, line, repaired (true if a token was dropped) and the columns of
+    :func:`classify_tokens`.
+    """
+    toks = F.col("_all")
+
+    def is_link(token: Column, i: Column) -> Column:
+        return ~((i >= 3) & (token == "1.0") & (F.get(toks, i - 1) == F.get(toks, 0)))
+
+    split = lines.groupBy("file", "line_no").agg(F.first("line").alias("line")).withColumn("_all", tokens("line"))
+    mended = split.withColumn("_toks", F.filter(toks, is_link))
+    return classify_tokens(mended.withColumn("repaired", F.size("_toks") < F.size(toks)).drop("_all"))
+
+
 def read_rank_state(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read a saved state folder (any layout, any mix of files) into state rows."""
     return state_from_lines(read_text_lines(spark, path), strict=strict)
