@@ -12,8 +12,10 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,23 +59,10 @@ class PieceEncoder:
         cut = [c for c in MARKS if not any(re.search(LETTER + re.escape(c), piece) for piece in self.ids)]
         self._cut = re.compile(f"(?<={LETTER})(?=[{re.escape(''.join(cut))}])") if cut else re.compile(r"(?!)")
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
+        self._letter = self.library.encode("a")
         self.corrected = 0
 
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of a word in which spaces are marked.
-
-        It is merged in parts where no piece of the vocabulary can reach from one into the next.
-        """
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        ids = []
-        for part in self._cut.split(word):
-            if part not in self.parts:
-                self.parts[part] = self.merge(part)
-            ids += self.parts[part]
-        return ids
-
     def merge(self, word: str) -> list[int]:
         """Ids of a run of characters, from an agenda of the pairs that can be joined."""
         score = self.order.get
@@ -112,14 +101,33 @@ class PieceEncoder:
         return ids
 
     def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words in which spaces are marked.
+
+        Words are made of parts, cut where no piece of the vocabulary can reach from one into the
+        next.  New parts are merged here and compared with the library, all of them at once.
+        """
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for word, theirs in zip(words, self.library.encode([w[1:].replace(SPACE, " ") for w in words], num_threads=1)):
-            ours = self.word_ids(word)
-            if word == SPACE:  # the library adds this mark only before a text that isn't empty
-                theirs = ours
-            self.corrected += ours != theirs
-            self.known[word] = np.array(theirs, "<u4").tobytes()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        cut = [self._cut.split(word) for word in words]
+        new = list({part for parts in cut for part in parts if part not in self.parts})
+        found = [self.merge(part) for part in new]
+        # A part from within a word follows a letter, so it is shown to the library after one.  Marks
+        # of spaces alone aren't shown: the library adds one only before a text that isn't empty.
+        inner = [part[0] != SPACE for part in new]
+        shown = ["a" + part if i else part[1:].replace(SPACE, " ") for part, i in zip(new, inner)]
+        checked = [k for k, part in enumerate(new) if part.strip(SPACE)]
+        ours = chain.from_iterable(self._letter + found[k] if inner[k] else found[k] for k in checked)
+        if checked and self.library.encode(" ".join([shown[k] for k in checked])) != list(ours):
+            for k, theirs in zip(checked, self.library.encode([shown[k] for k in checked], num_threads=1)):
+                theirs = theirs[len(self._letter) :] if inner[k] else theirs
+                self.corrected += found[k] != theirs
+                found[k] = theirs
+        for part, ids in zip(new, found):
+            self.parts[part] = array("I", ids).tobytes()
+        for word, parts in zip(words, cut):
+            self.known[word] = b"".join([self.parts[part] for part in parts])
 
     _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
