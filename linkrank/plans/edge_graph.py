@@ -33,8 +33,8 @@ from linkrank.sources.edge_list import (
     text_edges_from_lines,
     validate_edge_lines,
 )
-from linkrank.sources.rank_state import state_from_lines
-from linkrank.sources.lines import file_name, list_file_names, read_text_lines
+from linkrank.sources.lines import list_text_files
+from linkrank.sources.rank_state import STATE_COLUMNS, read_rank_state
 from linkrank.sources.sinks import append_adjacency, initial_line, plain_line, write_adjacency
 
 
@@ -222,14 +222,15 @@ def append_round0_rows(spark: SparkSession, base: str, folder: str) -> DataFrame
 
     Existing files are left as they are and nothing is merged.  Returns every state row of the
     folder afterwards with its ``origin``: 'existing' for rows of files that were there before,
-    'appended' for the new ones.  Only file names are listed on the driver.
+    'appended' for the new ones.  Only file paths are listed on the driver.
     """
-    before = list_file_names(spark, folder)
+    before = list_text_files(spark, folder)
     rows = g.prepare_graph(edge_list(spark, base))
     append_adjacency(rows, folder)
-    existing = spark.createDataFrame([(n,) for n in before], "name string")
-    state = state_from_lines(read_text_lines(spark, folder)).withColumn("name", file_name())
-    return state.join(F.broadcast(existing.withColumn("old", F.lit(True))), "name", "left").select(
+    # Spark begins a local path with file:/ in one place and with file:/// in another
+    path = F.regexp_replace("file", "^([^:/]+:)/+", "$1/").alias("path")
+    existing = spark.createDataFrame([(name, True) for name in before], "file string, old boolean").select(path, "old")
+    return read_rank_state(spark, folder).select(path, *STATE_COLUMNS).join(existing, "path", "left").select(
         "id",
         "rank",
         "links",
@@ -302,12 +303,13 @@ def pagerank_history_job(spark: SparkSession, base: str, path: str | None = None
     )
 
 
-def _round_ranks(spark: SparkSession, base: str):
-    """Kept graph and the ranks of rounds 0..9 (round 0: sources with 1.0)."""
+def _round_ranks(spark: SparkSession, base: str) -> list[DataFrame]:
+    """The ranks of rounds 0..9 (round 0: sources with 1.0)."""
     graph = prepare_rank_graph(edge_list(spark, base))
     ranks0 = source_ranks(graph)
     rounds = [ranks0] + iterate_ranks(graph, ranks0, DEFAULT_ITERATIONS, keep_each=True)
-    return graph, rounds
+    release(graph.edges)
+    return rounds
 
 
 def _stack(rounds: list[DataFrame], first: int = 0) -> DataFrame:
@@ -315,27 +317,24 @@ def _stack(rounds: list[DataFrame], first: int = 0) -> DataFrame:
     for k, ranks in enumerate(rounds):
         if k < first:
             continue
-        tagged = ranks.select(F.lit(k).alias("iteration"), "id", "rank")
+        tagged = ranks.select(F.lit(k).alias("iteration"), "id", "rank", "out_degree")
         stacked = tagged if stacked is None else stacked.unionByName(tagged)
     return stacked
 
 
 def top_ranked_per_round(spark: SparkSession, base: str) -> DataFrame:
     """The ten highest-ranked nodes in each round 1..9: (iteration, rank_position, id, rank)."""
-    _, rounds = _round_ranks(spark, base)
+    rounds = _round_ranks(spark, base)
     return top_ranked(_stack(rounds, first=1), 10, partition_by="iteration")
 
 
 def rank_mass_by_round(spark: SparkSession, base: str) -> DataFrame:
     """Per round 0..9: nodes, total rank, rank on dangling nodes, smallest and largest rank."""
-    graph, rounds = _round_ranks(spark, base)
-    sources = graph.degrees.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    flagged = _stack(rounds).join(sources, "id", "left")
-    return flagged.groupBy("iteration").agg(
+    return _stack(_round_ranks(spark, base)).groupBy("iteration").agg(
         F.count("*").cast("bigint").alias("nodes"),
         F.sum("rank").alias("total_rank"),
         F.coalesce(
-            F.sum(F.when(F.col("dangling").isNull(), F.col("rank"))), F.lit(0.0)
+            F.sum(F.when(F.col("out_degree").isNull(), F.col("rank"))), F.lit(0.0)
         ).alias("dangling_rank"),
         F.min("rank").alias("min_rank"),
         F.max("rank").alias("max_rank"),
@@ -348,7 +347,7 @@ def rank_changes_by_round(spark: SparkSession, base: str) -> DataFrame:
     Each round's ranks meet the previous round's in one aggregate keyed by (round, id): a round
     k row carries its rank as ``cur``, a round k-1 row is shifted to k and carries ``prev``.
     """
-    _, rounds = _round_ranks(spark, base)
+    rounds = _round_ranks(spark, base)
     stacked = _stack(rounds)
     cur = stacked.select("iteration", "id", F.col("rank").alias("cur"), F.lit(0.0).alias("prev"))
     prev = stacked.where(F.col("iteration") < DEFAULT_ITERATIONS).select(

@@ -12,8 +12,8 @@ Only the ranks change between rounds, so only the ranks move:
    a third of all edges is spread over many tasks instead of one.  ``chunk`` grows with the
    edge count so that at most ``max_hubs`` sources are split; the hub table is therefore
    bounded by ``max_hubs`` rows, which is what makes broadcasting it safe.
-3. A round turns the ranks into shares, one row per (source, salt).  That row count is known
-   exactly in advance: at most ``broadcast_share_rows`` rows are broadcast to the edge
+3. A round turns the ranks into shares, one row per (source, salt).  A bound on that row count
+   is known in advance: at most ``broadcast_share_rows`` rows are broadcast to the edge
    partitions; beyond that the shares are shuffled onto the (src, salt) partitioning of the
    kept edges and joined with a shuffled hash join built on the shares.  The shares arriving
    at each node are summed with a partial aggregate and damped.  Every source also adds one row
@@ -45,6 +45,8 @@ DEFAULT_ITERATIONS = 9
 DEFAULT_CHUNK = 1_000_000
 DEFAULT_MAX_HUBS = 100_000
 DEFAULT_CHECKPOINT_EVERY = 3
+# Kept edges in one partition at most, on average; about 100 MB.
+EDGES_PER_PARTITION = 5_000_000
 # Per-round shares are broadcast only when there are at most this many (source, salt) rows,
 # about 32 MB as a hashed relation; beyond it the shares are shuffled to the kept edges.
 DEFAULT_BROADCAST_SHARE_ROWS = 1_000_000
@@ -70,7 +72,7 @@ class RankGraph:
     counts: DataFrame  # src, out_degree -- kept; degrees is derived from it
     edge_count: int
     chunk: int
-    share_rows: int  # (source, salt) pairs: the exact row count of a round's shares
+    share_rows: int  # (source, salt) pairs, and so a round's shares, at most
     broadcast_share_rows: int = DEFAULT_BROADCAST_SHARE_ROWS
 
     def release(self) -> None:
@@ -89,10 +91,10 @@ def prepare_rank_graph(
     chunk: int = DEFAULT_CHUNK,
     max_hubs: int = DEFAULT_MAX_HUBS,
 ) -> RankGraph:
-    """Key, salt, partition and keep an edge multiset (src, dst) for repeated rounds."""
-    spark = edges.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Key, salt, partition and keep an edge multiset (src, dst) for repeated rounds.
+
+    Without ``num_partitions`` there are as many as the session shuffles to, or more if the edges need them.
+    """
     # Columns beyond src and dst (say file and line_no) tell repeated edges apart; they are
     # hashed with the target so that even many copies of one pair spread over the salts.
     spread = [c for c in edges.columns if c != "src"]
@@ -100,7 +102,10 @@ def prepare_rank_graph(
     # until the partitioned copy exists; degrees and the partitioned copy both read it.
     pairs = materialize(edges.select("src", "dst", F.xxhash64(*spread).alias("_h")), reliable=False)
     counts = materialize(pairs.groupBy("src").agg(F.count("*").alias("out_degree")), reliable=False)
-    edge_count = counts.agg(F.sum("out_degree")).first()[0] or 0
+    edge_count, sources = counts.agg(F.coalesce(F.sum("out_degree"), F.lit(0)), F.count("*")).first()
+    if num_partitions is None:
+        usual = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = max(usual, math.ceil(edge_count / EDGES_PER_PARTITION))
     chunk = hub_chunk(edge_count, chunk, max_hubs)
     hubs = counts.where(F.col("out_degree") > chunk).select(
         "src", F.ceil(F.col("out_degree") / F.lit(chunk)).cast("int").alias("salts")
@@ -124,8 +129,8 @@ def prepare_rank_graph(
         "src", "out_degree", F.coalesce(F.col("salts"), F.lit(1)).alias("salts")
     )
     release(pairs)
-    share_rows = degrees.agg(F.sum("salts")).first()[0] or 0
-    return RankGraph(kept_edges, degrees, counts, edge_count, chunk, share_rows)
+    # Rounding up adds at most one salt to a source, and the full chunks are at most edges / chunk.
+    return RankGraph(kept_edges, degrees, counts, edge_count, chunk, sources + edge_count // chunk)
 
 
 def _next_ranks(graph: RankGraph, arriving: DataFrame, alpha: float, bonus: float) -> DataFrame:
@@ -169,7 +174,7 @@ def rank_round(
         (F.col("rank") / F.col("out_degree")).alias("share"),
     )
     if graph.share_rows <= graph.broadcast_share_rows:
-        # Size checked above: the shares have exactly share_rows rows.
+        # Size checked above: the shares have at most share_rows rows.
         shares = F.broadcast(shares)
     else:
         shares = shares.hint("shuffle_hash")
@@ -251,6 +256,8 @@ def pagerank_edges(
     if iterations > 0:
         ranks = iterate_ranks(graph, ranks, iterations, alpha, bonus)[-1]
     if not with_links:
+        if iterations > 0:  # the last round is kept and no longer needs the graph
+            graph.release()
         return ranks.select("id", "rank")
     return attach_adjacency(ranks, build_adjacency(graph.edges))
 
@@ -365,4 +372,5 @@ def rank_fixed_point(
     if rounds > 1:
         first, ranks = ranks, iterate_ranks(graph, ranks, rounds - 1, alpha, bonus)[-1]
         release(first)
+    graph.release()
     return ranks.select("id", "rank", F.lit(rounds).cast("int").alias("rounds"))

@@ -15,8 +15,13 @@ from linkrank.plans import tables
 from linkrank.plans.pagerank import DEFAULT_ITERATIONS, attach_adjacency, pagerank_rounds
 from linkrank.plans.rounds import run_rounds_to_folders
 from linkrank.session import materialize, output_dir
-from linkrank.sources.lines import read_text_lines
-from linkrank.sources.rank_state import STATE_COLUMNS, repair_self_links, state_from_lines, validate_rank_lines
+from linkrank.sources.rank_state import (
+    STATE_COLUMNS,
+    classify_state_lines,
+    repair_self_links,
+    state_from_lines,
+    validate_rank_lines,
+)
 from linkrank.sources.sinks import write_rank_state
 
 RESUMED_FROM_ROUND = 5
@@ -126,8 +131,8 @@ def write_rank_state_job(spark: SparkSession, base: str, path: str | None = None
     """Write one round over the saved state in the ranked layout; return (id, line) read back."""
     path = path or output_dir(spark, "ranked")
     write_rank_state(r.pagerank_step(state(spark, base)), path)
-    written = read_text_lines(spark, path)
-    return state_from_lines(written).join(written, ["file", "line_no"]).select("id", "line")
+    written = spark.read.text(path).withColumnRenamed("value", "line")
+    return classify_state_lines(written).where("kind = 'state'").select("id", "line")
 
 
 def pagerank_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -47,26 +47,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def list_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names (last path element) of the data files under ``folder``, recursively.
+def list_text_files(spark: SparkSession, folder: str) -> list[str]:
+    """URL-encoded paths of the text files under ``folder``.
 
-    Only names are returned, one per file, so the list is as long as the folder's file count.
-    Hidden files and commit markers (``_`` or ``.`` prefix) are skipped.
+    Only paths are returned, one per file; a folder that doesn't exist has none.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    names = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            names.append(name)
-    return names
-
-
-def file_name(path_col: str = "file") -> F.Column:
-    """The last element of a file path column."""
-    return F.element_at(F.split(F.col(path_col), "/"), -1)
+    return spark.read.text(folder, recursiveFileLookup=True).inputFiles()

@@ -84,7 +84,10 @@ def state_from_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     classified after it, so the split is not repeated inside the filter that keeps state rows.
     """
     distinct = lines.groupBy("file", "line_no").agg(F.first(tokens("line")).alias("_toks"))
-    classified = classify_tokens(distinct)
+    return _state_rows(classify_tokens(distinct), strict)
+
+
+def _state_rows(classified: DataFrame, strict: bool) -> DataFrame:
     if strict:
         classified = _fail_on_malformed(classified)
     return classified.where(F.col("kind") == "state").select("file", "line_no", *STATE_COLUMNS)
@@ -118,5 +121,8 @@ def repair_self_links(lines: DataFrame) -> DataFrame:
 
 
 def read_rank_state(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Read a saved state folder (any layout, any mix of files) into state rows."""
-    return state_from_lines(read_text_lines(spark, path), strict=strict)
+    """Read a saved state folder (any layout, any mix of files) into state rows.
+
+    A text file holds each of its lines once, so no copies have to be folded.
+    """
+    return _state_rows(classify_state_lines(read_text_lines(spark, path)), strict)
