@@ -169,6 +169,26 @@ def test_pages_keep_only_the_article(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(rows).collect()} == {1: main_text(page), 2: "", 3: "", 4: "plain text"}
 
 
+def test_marks_never_hide_the_article():
+    # Made-up pages.
+    words = "This sentence belongs to the article. " * 20
+    story = words.strip()
+    for page in (
+        f'<article class="post category-social"><p>{words}</p></article>',
+        f'<article class="social"><p>{words}</p></article>',
+        f'<div class="content with-sidebar"><article><p>{words}</p></article></div>',
+        f'<div class="sidebar"><article><p>{words}</p></article></div><div class="ad">Buy</div>',
+        f'<form><nav>Menu</nav><main><p>{words}</p></main></form>',
+        f'<form><nav>Menu</nav><div><p>{words}</p></div><div class="related-posts">More</div></form>',
+        f'<div class="widget"><p>{words}</p></div><footer>(c)</footer>',
+    ):
+        assert main_text(page) == story, page
+    assert main_text(f'<article><section id="binary-search"><p>{words}</p></section><p>End</p></article>') == f"{story} End"
+    # what readers say below an article stays out, also when each comment is an article
+    comments = '<div id="comments"><article class="comment"><p>I agree with all of it</p></article></div>'
+    assert main_text(f"<article><p>{words}</p></article>{comments}") == main_text(f"<article><p>{words}</p>{comments}</article>") == story
+
+
 def test_pieces_equal_the_library(documents, nothing):
     encoder = PieceEncoder(default_model())
     for _, text in [*TEXTS, (0, "a  b \n\té中 <s> ▁x "), (0, " "), (0, "  lead")]:
