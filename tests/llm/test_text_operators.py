@@ -138,6 +138,18 @@ def test_suffix_tree_scores_every_text(spark, documents, nothing):
     assert suffix_tree_scores(nothing, F.lit(False)).count() == 0
 
 
+def test_the_order_of_words_counts(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up texts: what follows "b c" depends on the word before it.
+    texts = ["a b c d", "x b c y"] * 60
+    asked = ["a b c d", "x b c y", "a b c y", "d c b a"]
+    rows = spark.createDataFrame([*enumerate(texts), *enumerate(asked, 1000)], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in suffix_tree_scores(rows, F.col("doc_id") >= 1000).collect()}
+    assert found[1000] == pytest.approx(found[0]) and found[1000] == pytest.approx(found[1001], abs=0.1)
+    assert found[1000] > found[1002] + 0.5 > found[1003] + 1
+
+
 def test_personal_data_is_found_and_hidden(spark, documents, nothing):
     # Made-up addresses and numbers.
     text = "Write to jo.b@mail.example.com or +1 (555) 010-2345 from 10.0.0.1, not 10.0.0.999; card 4111 1111 1111 1111."
