@@ -21,6 +21,9 @@ from linkrank.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
 
+# How many digits a number of each kind can have; phone numbers may lack the country code.
+_LENGTHS = {"ip": range(4, 13), "card": range(12, 20), "phone": range(7, 16)}
+
 ROUNDS = 3
 # A number is accepted when its patterns give it at least this confidence.
 CONFIDENCE = 0.8
@@ -74,10 +77,12 @@ def seed_spans(text: str) -> list[tuple[int, int, str]]:
 def _context(text: str, begin: int, end: int, digits: int) -> list[str]:
     """The lexical patterns around a number: the word before it and the word after it.
 
-    Patterns tell numbers of different length apart, and digits in the words don't matter.
+    There is one of each for every kind that a number of this length can be, and digits in the words don't
+    matter.
     """
     before, after = text[max(0, begin - 40) : begin].split()[-1:], text[end : end + 40].split()[:1]
-    return [f"{side} {_DIGIT.sub('9', word.lower())} {digits}" for side, words in (("after", before), ("before", after)) for word in words]
+    sides = [f"{side} {_DIGIT.sub('9', word.lower())}" for side, words in (("after", before), ("before", after)) for word in words]
+    return [f"{side} {kind}" for side in sides for kind, lengths in _LENGTHS.items() if digits in lengths]
 
 
 def mentions(text: str) -> list[tuple[int, int, str, str | None, list[str]]]:
@@ -123,7 +128,8 @@ def trusted_numbers(scanned: DataFrame, rounds: int = ROUNDS, confidence: float
 
     Patterns and the numbers they meet form a graph.  A pattern's confidence in a kind is the share
     of known numbers of that kind among its distinct instances, with one more counted against it; a
-    number's confidence is that at least one of its patterns is right.
+    number's confidence is that at least one of its patterns is right.  A pattern only speaks for the kind that
+    it ends with.
     """
     edges = materialize(
         scanned.select(F.explode("mentions").alias("m"))
@@ -137,7 +143,7 @@ def trusted_numbers(scanned: DataFrame, rounds: int = ROUNDS, confidence: float
     known = edges.filter("kind is not null").select("value", "pattern", "kind")
     accepted = None
     for _ in range(rounds):
-        support = known.groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+        support = known.filter(F.endswith("pattern", F.concat(F.lit(" "), "kind"))).groupBy("pattern", "kind").agg(F.count("*").alias("known"))
         trust = support.join(instances, "pattern").select("pattern", "kind", (F.col("known") / (F.col("instances") + 1)).alias("trust"))
         best = (
             open_edges.join(trust, "pattern")

@@ -181,6 +181,14 @@ def test_pages_keep_only_the_article(spark):
     assert {r["page_id"]: r["text"] for r in extract_main_text(rows).collect()} == {1: main_text(page), 2: "", 3: "", 4: "plain text"}
 
 
+def test_contexts_reveal_phone_numbers_without_a_country_code(spark):
+    # Made-up phone numbers.
+    texts = [f"phone +1 (555) 010-{2000 + k} please" for k in range(40)] + ["phone 555-010-2345 please", "order 555-010-2346 shipped"]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found}
+    assert spans[40] == [(6, KINDS.index("phone"), 18)] and spans[41] == []
+
+
 def test_marks_never_hide_the_article():
     # Made-up pages.
     words = "This sentence belongs to the article. " * 20
