@@ -30,18 +30,21 @@ from linkrank.llm.tables import read_table
 from linkrank.session import materialize
 
 # A block is closed when its texts have this many characters; a longer text is a block of its own.
-BLOCK_CHARACTERS = 12_000_000
+BLOCK_CHARACTERS = 4_000_000
 # Texts of a block whose links are compared at once, in words.
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 50_000
 # Words that are encoded together.
 TOGETHER = 4096
 # What follows an id in the text of groups: another id, the ids of B, another group, another word.
 MARKS = ",|;\n"
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-_BLOCK = """block long, keys array<binary>, copies array<long>, words_of array<int>, groups_sha256 array<string>,
-    words array<int>, n_a array<int>, n_b array<int>, n_groups array<int>, n_slots array<int>,
-    slots array<int>, links array<long>, pairs array<long>, weights array<long>"""
+# Of each text (keys to groups_sha256 and words_of), of each distinct word (n_slots), of each of its
+# links (slots) and of each linked pair of ids (pairs, weights).  The few links that occur more often in
+# a word than once are listed with the times beyond the first (more_at, more).
+_BLOCK = """block long, keys array<binary>, copies array<long>, n_a array<long>, n_b array<long>, n_groups array<long>,
+    n_links array<long>, groups_sha256 array<string>, words_of array<int>, words array<int>, n_slots array<int>,
+    slots array<int>, more_at array<int>, more array<long>, pairs array<long>, weights array<long>"""
 
 
 class PairEncoder:
@@ -218,15 +221,17 @@ def _block(number: int, texts: list[tuple[str, int]], encoder: PairEncoder) -> d
         sequences.append(np.array(numbers, np.int32))
         keys.append(hashlib.sha256(text.encode()).digest())
         digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
-    n_a, n_b, n_groups, n_slots, codes, links = known.table()
+    *of_words, n_slots, codes, links = known.table()
     pairs, _ = _distinct(codes)
     slots = np.searchsorted(pairs, codes)
     sizes = np.array([len(x) for x in sequences], np.int64)
     copies = np.array([n for _, n in texts], np.int64)
+    words, more_at = np.concatenate(sequences), np.flatnonzero(links > 1)
+    of_texts = [_sums(x[words], sizes) for x in (*of_words, _sums(links, n_slots))]
     row = {
-        "block": number, "keys": keys, "copies": copies, "words_of": sizes, "groups_sha256": digests,
-        "words": np.concatenate(sequences), "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_slots": n_slots,
-        "slots": slots, "links": links, "pairs": pairs,
+        "block": number, "keys": keys, "copies": copies, **dict(zip(MEASURES, of_texts)), "groups_sha256": digests,
+        "words_of": sizes, "words": words, "n_slots": n_slots, "slots": slots, "more_at": more_at,
+        "more": links[more_at] - 1, "pairs": pairs,
     }
     return row | {"weights": _documents_with(row)}
 
@@ -252,23 +257,20 @@ def _documents_with(row: dict) -> np.ndarray:
 
 def _measures(block: dict, counts: np.ndarray, best: np.ndarray) -> pa.Table:
     """The measures of a block's texts, given the count of each of its pairs."""
-    n_slots, slots, links = block["n_slots"], block["slots"], block["links"]
-    of_words = [
-        block["n_a"], block["n_b"], block["n_groups"], _sums(links, n_slots),
-        _sums(links * best[slots], n_slots), _sums(links * counts[slots], n_slots),
-    ]
-    words, sizes = block["words"], block["words_of"]
-    of_texts = {name: _sums(values.astype(np.int64)[words], sizes) for name, values in zip(MEASURES, of_words)}
-    return pa.table({"key": block["keys"], "copies": block["copies"], **of_texts, "groups_sha256": block["groups_sha256"]})
+    links, slots = np.ones(len(block["slots"]), np.int64), block["slots"]
+    links[block["more_at"]] += block["more"]
+    added = [_sums(_sums(links * x[slots], block["n_slots"])[block["words"]], block["words_of"]) for x in (best, counts)]
+    names = ["copies", *MEASURES[:4]]
+    return pa.table([block["keys"], *[block[x] for x in names], *added, block["groups_sha256"]], ["key", "copies", *MEASURES, "groups_sha256"])
 
 
 def align_texts(texts: DataFrame, file_a: str, file_b: str) -> DataFrame:
     """Blocks of aligned texts, from rows (text, copies) of distinct texts that aren't empty."""
+    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
     schema = pa.schema([
-        ("block", pa.int64()), ("keys", pa.list_(pa.binary())), ("copies", pa.list_(pa.int64())),
-        ("words_of", pa.list_(pa.int32())), ("groups_sha256", pa.list_(pa.string())),
-        *[(name, pa.list_(pa.int32())) for name in ("words", "n_a", "n_b", "n_groups", "n_slots", "slots")],
-        *[(name, pa.list_(pa.int64())) for name in ("links", "pairs", "weights")],
+        ("block", pa.int64()), ("keys", pa.list_(pa.binary())), *[(name, longs) for name in ("copies", *MEASURES[:4])],
+        ("groups_sha256", pa.list_(pa.string())), *[(name, ints) for name in ("words_of", "words", "n_slots", "slots", "more_at")],
+        *[(name, longs) for name in ("more", "pairs", "weights")],
     ])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
