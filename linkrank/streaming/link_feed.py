@@ -8,8 +8,7 @@ keys stay off the heap.  Writes are idempotent per batch id, so a batch replayed
 replaces what it wrote before:
 
 * edges and rejected events go to partitions ``batch_id=<n>`` with dynamic partition overwrite;
-* the adjacency table is a sequence of snapshots ``v=<n>``; batch n merges its new edges into
-  the newest committed snapshot before n and writes snapshot n.
+* the adjacency lies in a table of links in buckets; batch n writes only its own links to it.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from linkrank.plans.rounds import is_committed
+from linkrank.sources.link_table import LinkTable
 
 FEED_SCHEMA = StructType(
     [
@@ -31,7 +30,6 @@ FEED_SCHEMA = StructType(
     ]
 )
 FEED_COLUMNS = ["event_id", "src", "dst", "created", "ingested"]
-ADJACENCY_COLUMNS = ["id", "links", "out_degree", "last_ingested"]
 
 
 def feed_stream(
@@ -101,43 +99,9 @@ def read_feed_edges(spark: SparkSession, edges_path: str) -> DataFrame:
     return spark.read.parquet(edges_path).select(*FEED_COLUMNS)
 
 
-def _latest_snapshot(spark: SparkSession, table_path: str, before: int) -> int | None:
-    """The newest committed snapshot number below ``before``, found by listing ``v=<n>``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        n = int(name[2:])
-        if n < before and (best is None or n > best) and is_committed(
-            spark, f"{table_path}/{name}"
-        ):
-            best = n
-    return best
-
-
-def merge_adjacency(previous: DataFrame | None, edges: DataFrame) -> DataFrame:
-    """Fold new edges (src, dst, ingested) into an adjacency (id, links, out_degree, last_ingested).
-
-    The batch is first grouped by source (a partial aggregate); each id then has at most two
-    rows to combine, the old one and the batch's, so untouched rows pass through unchanged.
-    """
-    delta = edges.groupBy(F.col("src").alias("id")).agg(
-        F.collect_list("dst").alias("links"),
-        F.count("*").alias("out_degree"),
-        F.max("ingested").alias("last_ingested"),
-    )
-    both = delta if previous is None else previous.select(*ADJACENCY_COLUMNS).unionByName(delta)
-    return both.groupBy("id").agg(
-        F.sort_array(F.flatten(F.collect_list("links"))).alias("links"),
-        F.sum("out_degree").cast("bigint").alias("out_degree"),
-        F.max("last_ingested").alias("last_ingested"),
-    )
+def feed_link_table(spark: SparkSession, table_path: str) -> LinkTable:
+    """The links of the feed with the time when each was last delivered."""
+    return LinkTable(spark, table_path, newest={"ingested": "timestamp"})
 
 
 def maintain_feed_adjacency(
@@ -149,22 +113,18 @@ def maintain_feed_adjacency(
 ) -> StreamingQuery:
     """Keep a one-row-per-source adjacency table up to date from the feed."""
 
+    table = feed_link_table(feed.sparkSession, table_path)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        edges = batch.where(F.col("dst").isNotNull()).select("src", "dst", "ingested")
-        if edges.isEmpty():
-            return
-        base = _latest_snapshot(spark, table_path, batch_id)
-        previous = None if base is None else spark.read.parquet(f"{table_path}/v={base}")
-        merged = merge_adjacency(previous, edges)
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
+        table.append(batch_id, batch.where(F.col("dst").isNotNull()))
 
     return _start(unique_events(feed), handle, checkpoint_path, available_now, processing_time)
 
 
 def read_feed_adjacency(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed snapshot of the adjacency table."""
-    latest = _latest_snapshot(spark, table_path, 2**62)
-    if latest is None:
-        raise FileNotFoundError(f"no committed snapshot under {table_path}")
-    return spark.read.parquet(f"{table_path}/v={latest}").select(*ADJACENCY_COLUMNS)
+    """The adjacency after the newest finished batch: (id, links, out_degree, last_ingested)."""
+    table = feed_link_table(spark, table_path)
+    if not table.batches():
+        raise FileNotFoundError(f"no finished batch under {table_path}")
+    out_degree = F.size("links").cast("bigint").alias("out_degree")
+    return table.adjacency().select("id", "links", out_degree, F.col("ingested").alias("last_ingested"))
