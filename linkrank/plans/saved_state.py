@@ -158,3 +158,16 @@ def resume_pagerank(spark: SparkSession, base: str, path: str | None = None) ->
     return run_rounds_to_folders(
         spark, state(spark, base), RESUMED_FROM_ROUND, DEFAULT_ITERATIONS, path
     )
+
+
+def text_state_ranks(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Nine rounds over a saved state whose node ids are text, as the converter writes them: (id, rank, links).
+
+    False ``1.0`` links are dropped first, as in :func:`repair_state_job`.  Lines without a rank go to
+    ``<path>/quarantine``, and every round to its folder, so that a stopped run on ``path`` continues.
+    """
+    path = path or output_dir(spark, "text-ranks")
+    mended = repair_self_links(tables.rank_lines(spark, base), id_type="string")
+    rejected = mended.where("kind = 'malformed'").select("file", "line_no", "line", "reason")
+    rejected.write.mode("overwrite").parquet(f"{path}/quarantine")
+    return run_rounds_to_folders(spark, mended.where("kind = 'state'").select(*STATE_COLUMNS), 0, DEFAULT_ITERATIONS, path)

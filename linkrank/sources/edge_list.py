@@ -158,7 +158,14 @@ def validate_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFram
 
 
 def read_edge_list(
-    spark: SparkSession, path: str, strict: bool = False, comment: str | None = "#"
+    spark: SparkSession, path: str, strict: bool = False, comment: str | None = "#", id_type: str = "bigint"
 ) -> DataFrame:
-    """Read a folder (or file) of edge-list text into (file, line_no, src, dst)."""
-    return edges_from_lines(read_text_lines(spark, path), strict=strict, comment=comment)
+    """Read a folder (or file) of edge-list text into (file, line_no, src, dst).
+
+    Node ids are integers, or the exact text of their tokens with the ``id_type`` 'string'; then a
+    line with one token is the only malformed one, and it is left out (``strict`` has no effect).
+    """
+    lines = read_text_lines(spark, path)
+    if id_type == "string":
+        return text_edges_from_lines(lines, comment)
+    return edges_from_lines(lines, strict=strict, comment=comment)

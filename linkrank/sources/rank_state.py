@@ -23,16 +23,27 @@ from linkrank.sources.lines import read_text_lines
 STATE_COLUMNS = ["id", "rank", "links"]
 
 
-def classify_tokens(rows: DataFrame) -> DataFrame:
+def _exact_text(token: Column) -> Column:
+    return token
+
+
+# How a token is read as a node id, by the type of the ids.
+NODE_READERS = {"bigint": to_long, "string": _exact_text}
+
+
+def classify_tokens(rows: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Add ``kind`` (blank, state, malformed), ``reason``, ``id``, ``rank`` and ``links`` to
-    rows that carry the line's tokens in ``_toks``; drops ``_toks``."""
-    toks = F.col("_toks")
+    rows that carry the line's tokens in ``_toks``; drops ``_toks``.
+
+    With the ``id_type`` 'string' a node id is a token's exact text: ``7`` and ``007`` are two nodes.
+    """
+    toks, node = F.col("_toks"), NODE_READERS[id_type]
     parsed = rows.withColumns(
         {
             "_n": F.size(toks),
-            "id": to_long(F.get(toks, 0)),
+            "id": node(F.get(toks, 0)),
             "rank": to_double(F.get(toks, 1)),
-            "links": F.transform(F.filter(toks, lambda t, i: i >= 2), to_long),
+            "links": F.transform(F.filter(toks, lambda t, i: i >= 2), node),
         }
     )
     n, links = F.col("_n"), F.col("links")
@@ -51,9 +62,9 @@ def classify_tokens(rows: DataFrame) -> DataFrame:
     )
 
 
-def classify_state_lines(lines: DataFrame) -> DataFrame:
+def classify_state_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Add ``kind`` (blank, state, malformed), ``reason``, ``id``, ``rank`` and ``links``."""
-    return classify_tokens(lines.withColumn("_toks", tokens("line")))
+    return classify_tokens(lines.withColumn("_toks", tokens("line")), id_type)
 
 
 def _fail_on_malformed(classified: DataFrame) -> DataFrame:
@@ -103,7 +114,20 @@ def validate_rank_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def repair_self_links(lines: DataFrame) -> DataFrame:
+def _without_false_links(toks: Column) -> Column:
+    """The tokens of a line without each ``1.0`` that follows a link to the line's own id."""
+
+    def is_link(token: Column, i: Column) -> Column:
+        return ~((i >= 3) & (token == "1.0") & (F.get(toks, i - 1) == F.get(toks, 0)))
+
+    # Where the id itself is written 1.0, links and false ones look alike and take turns.
+    links = F.array_join(F.slice(toks, 3, F.greatest(F.size(toks), F.lit(0))), " ")
+    in_turn = F.split(F.regexp_replace(links, r"(?<![^ ])1\.0 1\.0(?![^ ])", "1.0"), " ")
+    alike = F.concat(F.slice(toks, 1, 2), F.array_remove(in_turn, ""))
+    return F.when(F.get(toks, 0) == "1.0", alike).otherwise(F.filter(toks, is_link))
+
+
+def repair_self_links(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Classify state lines after dropping each ``1.0`` that follows a link to the line's own id.
 
     A faulty converter wrote ``1.0`` after every token equal to the id.  Returns one row for each
@@ -111,18 +135,16 @@ def repair_self_links(lines: DataFrame) -> DataFrame:
     :func:`classify_tokens`.
     """
     toks = F.col("_all")
-
-    def is_link(token: Column, i: Column) -> Column:
-        return ~((i >= 3) & (token == "1.0") & (F.get(toks, i - 1) == F.get(toks, 0)))
-
     split = lines.groupBy("file", "line_no").agg(F.first("line").alias("line")).withColumn("_all", tokens("line"))
-    mended = split.withColumn("_toks", F.filter(toks, is_link))
-    return classify_tokens(mended.withColumn("repaired", F.size("_toks") < F.size(toks)).drop("_all"))
+    mended = split.withColumn("_toks", _without_false_links(toks))
+    return classify_tokens(mended.withColumn("repaired", F.size("_toks") < F.size(toks)).drop("_all"), id_type)
 
 
-def read_rank_state(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_rank_state(spark: SparkSession, path: str, strict: bool = False, id_type: str = "bigint") -> DataFrame:
     """Read a saved state folder (any layout, any mix of files) into state rows.
 
+    Node ids are integers, or the exact text of their tokens with the ``id_type`` 'string'.
+
     A text file holds each of its lines once, so no copies have to be folded.
     """
-    return _state_rows(classify_state_lines(read_text_lines(spark, path)), strict)
+    return _state_rows(classify_state_lines(read_text_lines(spark, path), id_type), strict)
