@@ -3,11 +3,9 @@
 The source is a folder that receives line files (Parquet, one file per edge-list file, with the
 columns file, line_no, line and landed).  Spark's file source picks up each new file once and
 records it in the query's checkpoint before the batch runs.  Each micro-batch is parsed like
-:func:`linkrank.sources.edge_list.edges_from_lines`, and written with dynamic partition
-overwrite keyed by the edge-list file: a batch that is run again after a restart, or a file whose
-lines are delivered a second time, replaces its own partitions instead of adding rows.  So the
-table ends up with every edge line exactly once.  Malformed lines go to a quarantine table in the
-same way.
+:func:`linkrank.sources.edge_list.edges_from_lines`, and adds only lines that no earlier batch has,
+in a folder of its own, which a batch that is run again after a restart replaces.  So the table ends
+up with every edge line exactly once.  Malformed lines go to a quarantine table in the same way.
 """
 
 from __future__ import annotations
@@ -42,7 +40,7 @@ def edge_line_stream(
     return reader.parquet(folder)
 
 
-def _write_new_lines(lines: DataFrame, path: str, batch_id: int) -> None:
+def write_new_lines(lines: DataFrame, path: str, batch_id: int) -> None:
     """Write the lines that no other batch has; a repeated batch replaces its own folder."""
     new = lines.dropDuplicates(["file", "line_no"])
     if batch_id > 0:
@@ -60,9 +58,9 @@ def write_edge_batch(batch: DataFrame, batch_id: int, table_path: str, quarantin
     """
     classified = classify_edge_lines(batch.select("file", "line_no", "line")).persist()
     try:
-        _write_new_lines(classified.where(F.col("kind") == "edge").select(*EDGE_COLUMNS), table_path, batch_id)
+        write_new_lines(classified.where(F.col("kind") == "edge").select(*EDGE_COLUMNS), table_path, batch_id)
         malformed = classified.where(F.col("kind") == "malformed")
-        _write_new_lines(malformed.select("file", "line_no", "line", "reason"), quarantine_path, batch_id)
+        write_new_lines(malformed.select("file", "line_no", "line", "reason"), quarantine_path, batch_id)
     finally:
         classified.unpersist()
 
