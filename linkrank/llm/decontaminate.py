@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.tables import hinted, read_table, join_documents, text_hash
+from linkrank.llm.tables import hinted, join_documents, keyed_rows, once, read_table, text_hash
 from linkrank.session import materialize
 
 # ASCII characters that separate words; every other character belongs to a word.
@@ -100,23 +100,21 @@ def aligned_places(index: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def _runs(window: int) -> Column:
-    """Maximal word ranges [begin, end) of a document that windows of the shifted item cover."""
+def _runs(words: Column, shift: Column, window: int) -> Column:
+    """Maximal ranges [begin, end) of a document's words that windows of the shifted item cover."""
     length = F.least(F.lit(window), F.col("n_item"))
 
     def equal(first: Column) -> Column:
-        begin = F.col("shift") + first
-        ours = F.slice("words", F.greatest(begin, F.lit(0)) + 1, length)
+        begin = shift + first
+        ours = F.slice(words, F.greatest(begin, F.lit(0)) + 1, length)
         return (begin >= 0) & (ours == F.slice("item_words", first + 1, length))
 
-    found = F.filter(F.sequence(F.lit(0), F.col("n_item") - length), equal)
-    begins = F.filter(found, lambda x: ~F.array_contains(found, x - 1))
-    ends = F.filter(found, lambda x: ~F.array_contains(found, x + 1))
-    return F.zip_with(
-        begins,
-        ends,
-        lambda b, e: F.struct((F.col("shift") + b).alias("begin"), (F.col("shift") + e + length).alias("end")),
-    )
+    def ranges(found: Column) -> Column:
+        begins = F.filter(found, lambda x: ~F.array_contains(found, x - 1))
+        ends = F.filter(found, lambda x: ~F.array_contains(found, x + 1))
+        return F.zip_with(begins, ends, lambda b, e: F.struct((shift + b).alias("begin"), (shift + e + length).alias("end")))
+
+    return once(F.filter(F.sequence(F.lit(0), F.col("n_item") - length), equal), ranges)
 
 
 def phrase_matches(
@@ -125,22 +123,26 @@ def phrase_matches(
     """Exact occurrences of ``window`` consecutive item words in documents.
 
     Rows are (doc_id, text_hash, item_id, begin, end): a maximal range of document words that
-    occurrences of the item's windows cover.  An item of fewer words is a single window.
+    occurrences of the item's windows cover.  An item of fewer words is a single window.  A text is
+    split into words once for each item that may occur in it, however many places it has.
     """
     places = (
         aligned_places(index, rare_probes(index, items, window, terms))
         .filter("found >= needed")
+        .groupBy("doc_id", "text_hash", "item")
+        .agg(F.collect_list("shift").alias("shifts"))
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("item", "shift")).alias("places"))
+        .agg(F.collect_list(F.struct("item", "shifts")).alias("places"))
     )
     places = hinted(materialize(places))
     texts = documents.select("doc_id", text_hash().alias("text_hash"), "text")
+    runs = once(words_of(F.col("text")), lambda words: F.flatten(F.transform("shifts", lambda shift: _runs(words, shift, window))))
     return (
         join_documents(texts, places)
-        .select("doc_id", "text_hash", words_of(F.col("text")).alias("words"), F.explode("places").alias("at"))
-        .select("doc_id", "text_hash", "words", "at.item", "at.shift")
+        .select("doc_id", "text_hash", "text", F.explode("places").alias("at"))
+        .select("doc_id", "text_hash", "text", "at.item", "at.shifts")
         .join(hinted(items), "item")
-        .select("doc_id", "text_hash", "item_id", F.explode(_runs(window)).alias("run"))
+        .select("doc_id", "text_hash", "item_id", F.explode(runs).alias("run"))
         .select("doc_id", "text_hash", "item_id", "run.begin", "run.end")
         .distinct()
     )
@@ -210,8 +212,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``documents`` without those that hold a benchmark item's words, ``window`` in a row."""
     found = contamination(documents, benchmark, window).filter("contaminated").select("doc_id", "text_hash")
-    marked = documents.withColumn("text_hash", text_hash())
-    return join_documents(marked, hinted(materialize(found)), "left_anti").select(documents.columns)
+    return join_documents(keyed_rows(documents), hinted(materialize(found)), "left_anti").select("row.*")
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.tables import hinted, read_table, join_documents, text_hash
+from linkrank.llm.tables import hinted, join_documents, keyed_rows, read_table, text_hash
 from linkrank.llm.word_hash import odd_constants, shingle_sets
 from linkrank.session import materialize
 
@@ -257,10 +257,10 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, similarity: float
         groups.filter("first").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n_shingles"))
     )
     keys = materialize(keys.select("doc_id", "text_hash", (F.col("rows") > 1).alias("repeated"), "n_shingles"))
-    kept = join_documents(documents.withColumn("text_hash", text_hash()), hinted(keys))
-    once = kept.filter("not repeated or n_shingles = 0").select(documents.columns)
-    repeated = kept.filter("repeated and n_shingles > 0").dropDuplicates(["doc_id", "text_hash"]).select(documents.columns)
-    return once.unionByName(repeated)
+    kept = join_documents(keyed_rows(documents), hinted(keys))
+    single = kept.filter("not repeated or n_shingles = 0").select("row.*")
+    repeated = kept.filter("repeated and n_shingles > 0").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    return single.unionByName(repeated)
 
 
 def near_duplicates_by_word_pairs(spark: SparkSession, tables: str) -> DataFrame:

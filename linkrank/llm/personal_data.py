@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from linkrank.llm.tables import hinted, read_table, join_documents, text_hash
+from linkrank.llm.tables import hinted, join_documents, keyed_rows, read_table, text_hash, unused_name
 from linkrank.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -200,9 +200,8 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
     but n_chars, if there is one, is counted again for the texts that change.
     """
     spans = found.filter(F.size("spans") > 0).select("doc_id", "text_hash", "spans").dropDuplicates(["doc_id", "text_hash"])
-    own = documents.withColumn("text_hash", text_hash())
-    names = documents.columns
-    joined = join_documents(own, hinted(materialize(spans)), "left").select(*names, "spans")
+    names, marked = documents.columns, unused_name(documents, "spans")
+    joined = join_documents(keyed_rows(documents), hinted(materialize(spans)), "left").select("row.*", F.col("spans").alias(marked))
     fields = [f if f.name != "text" else StructField("text", StringType()) for f in documents.schema.fields]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +210,7 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
             texts, lengths = columns["text"].to_pylist(), None
             if "n_chars" in columns:
                 lengths = columns["n_chars"].to_pylist()
-            for i, found_here in enumerate(batch.column("spans")):
+            for i, found_here in enumerate(batch.column(marked)):
                 if not found_here.is_valid:
                     continue
                 text, parts, done = texts[i], [], 0

@@ -2,6 +2,10 @@
 
 For each speaker of a conversation the dialogue is written once with that speaker as the assistant
 and everyone else as a named user.  The ranges of text that the assistant speaks are the ones to learn.
+Instructions to the assistant (the role SYSTEM) are turns that nobody learns to write.
+
+Texts can't forge a turn: ``<|`` in a text is written ``<||``, and in a name ``%``, ``|`` and line ends are
+written as ``%`` with their hexadecimal code.
 """
 
 from __future__ import annotations
@@ -15,13 +19,23 @@ from linkrank.llm.tables import read_table
 PART_TURNS = 1024
 # The name of a speaker whose role isn't known.
 UNKNOWN = "unknown"
+# The role of instructions, which isn't a participant.
+SYSTEM = "system"
+
+
+def _name(speaker: Column) -> Column:
+    for sign, code in (("%", "%25"), ("|", "%7C"), ("\n", "%0A"), ("\r", "%0D")):
+        speaker = F.replace(speaker, F.lit(sign), F.lit(code))
+    return speaker
 
 
 def _message(turn: Column) -> Column:
     """The start of a turn as its speaker's mark, its text and its end mark."""
     own = turn.speaker == F.col("perspective")
-    head = F.when(own, F.lit("<|assistant|>\n")).otherwise(F.concat(F.lit("<|user name="), turn.speaker, F.lit("|>\n")))
-    return F.struct(own.alias("own"), head.alias("head"), F.concat(turn.text, F.lit("<|end|>\n")).alias("body"))
+    user = F.concat(F.lit("<|user name="), _name(turn.speaker), F.lit("|>\n"))
+    head = F.when(own, F.lit("<|assistant|>\n")).when(turn.speaker == SYSTEM, F.lit("<|system|>\n")).otherwise(user)
+    text = F.replace(turn.text, F.lit("<|"), F.lit("<||"))
+    return F.struct(own.alias("own"), head.alias("head"), F.concat(text, F.lit("<|end|>\n")).alias("body"))
 
 
 def _learned(messages: str) -> Column:
@@ -45,11 +59,12 @@ def rotate_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     turn number.  A null role is the speaker UNKNOWN, a null text is empty, rows without a turn come
     first, and rows without a conv_id form one conversation.  Rows that are equal in all four columns
     count once; different rows of one turn are ordered by speaker and text.  Other columns are ignored.
+    A conversation in which only SYSTEM speaks has no participant and no row.
     """
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
-    speakers = turns.select(F.col("conv_id").alias("own"), F.col("speaker").alias("perspective")).distinct()
+    speakers = turns.filter(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("own"), F.col("speaker").alias("perspective")).distinct()
     parts = turns.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")).agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "speaker", "text"))).alias("turns")
     )

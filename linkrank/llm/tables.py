@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,24 @@ def text_hash(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, row): each row of a table whole, so that its columns can have any names."""
+    return documents.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
+
+
+def unused_name(documents: DataFrame, name: str) -> str:
+    """``name``, lengthened until the table has no such column."""
+    taken = {column.lower() for column in documents.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def hinted(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if a count finds at most ``max_rows`` rows, else as it is.
 
