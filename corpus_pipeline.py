@@ -13,15 +13,16 @@ from linkrank.llm.near_duplicates import drop_near_duplicates
 from linkrank.llm.personal_data import personal_data, redact
 from linkrank.llm.quality import ACCEPTED, score_documents, train_quality_model
 from linkrank.llm.sentence_pieces import default_model, encode_pieces
-from linkrank.llm.tables import read_table
+from linkrank.llm.tables import read_table, unused_name
 from linkrank.session import materialize
 
 
 def accept_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality model accepts; it is trained on the labelled ones."""
     model = train_quality_model(docs, read_table(spark, tables, "labels"))
-    scored = score_documents(docs.withColumnsRenamed({"score": "own_score"}), model)
-    return scored.filter(scored["score"] >= ACCEPTED).drop("score").withColumnsRenamed({"own_score": "score"})
+    own_score = unused_name(docs, "own_score")
+    scored = score_documents(docs.withColumnsRenamed({"score": own_score}), model)
+    return scored.filter(scored["score"] >= ACCEPTED).drop("score").withColumnsRenamed({own_score: "score"})
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
