@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -92,3 +93,16 @@ def test_fixed_point_within_tolerance(spark, edges):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-6)
+
+
+def test_fixed_point_takes_few_rounds(spark):
+    """Plain rounds need about a hundred here, because all rank stays in the graph."""
+    from linkrank.plans.pagerank import rank_fixed_point
+
+    draw = random.Random(5)
+    edges = [(k, draw.randrange(60)) for k in range(60) for _ in range(4)]
+    rows = rank_fixed_point(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    want = exact_fixed_point(edges)
+    assert len(rows) == len(want)
+    assert all(abs(row["rank"] - want[row["id"]]) <= 1e-7 * want[row["id"]] for row in rows)
+    assert rows[0]["rounds"] <= 50
