@@ -137,6 +137,26 @@ def test_files_that_land_late_are_read_by_the_next_run(spark, scratch):
     assert links(rows + late) == {1: [2, 4, 5, 6], 2: [3]}
 
 
+def test_lines_are_not_read_again_for_each_landing_day(spark, scratch):
+    import datetime
+
+    from linkrank.plans.incremental import incremental_adjacency
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Made-up edge-list lines for the test: one file for each of six days.
+    rows = [(f"{k}.txt", 1, f"{k} 9", datetime.datetime(2026, 1, 5 + k, 10)) for k in range(6)]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string, landed timestamp")
+    found = incremental_adjacency(spark, lines.mapInArrow(counted, lines.schema), f"{scratch}/table")
+    assert {r["id"]: list(r["links"]) for r in found.collect()} == {k: [9] for k in range(6)}
+    assert read.value <= 4 * len(rows)
+
+
 def test_rounds_are_committed_before_the_next_one_starts(spark, scratch, monkeypatch):
     from linkrank.plans import rounds
 
