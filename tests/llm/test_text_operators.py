@@ -134,6 +134,18 @@ def test_quality_is_learned_from_preferences(spark, nothing):
     assert fit(np.ones((3, 2)), np.ones(3, bool)).score(np.ones((1, 2)))[0] == pytest.approx(0.7)
 
 
+def test_quality_weighs_all_pairs_of_labelled_texts():
+    draw = np.random.default_rng(5)
+    good = np.arange(90) % 3 > 0
+    features = draw.normal(size=(90, 3)) + 0.8 * good[:, None] * [1, 0.5, 0]
+    model = fit(features, good)
+    scaled = (features - features.mean(axis=0)) / features.std(axis=0)
+    pairs = (scaled[good][:, None] - scaled[~good]).reshape(-1, 3)
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ model.weights))) / len(pairs) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-4
+    assert (model.worth(features) < model.threshold).sum() == (~good).sum()
+
+
 def test_codes_give_every_token_and_whole_files(spark, documents, nothing, scratch):
     draw = np.random.default_rng(1)
     for n in (0, 1, 64, 65, 3000):
