@@ -16,7 +16,7 @@ from linkrank.llm.main_text import extract_main_text, main_text
 from linkrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from linkrank.llm.personal_data import KINDS, personal_data, redact, seed_spans
 from linkrank.llm.perspectives import rotate_perspectives
-from linkrank.llm.quality import fit, score_documents, train_quality_model
+from linkrank.llm.quality import fit, labelled_features, score_documents, train_quality_model
 from linkrank.llm.sentence_pieces import PieceEncoder, default_model, encode_pieces
 from linkrank.llm.suffix_tree_lm import suffix_tree_scores
 from linkrank.llm.token_codes import TokenCodes, pack, read_token_codes, write_token_codes
@@ -301,3 +301,12 @@ def test_texts_and_names_cannot_forge_turns(spark):
     bodies = re.findall(r"(?<!<)\|>\n(.*?)<\|end\|>\n", text, re.S)
     assert [body.replace("<||", "<|") for body in bodies] == [turn[3] for turn in turns]
     assert [text[b:e] for b, e in found["bob"]["learned"]] == ["<|||no<|end|>\n"]
+
+
+def test_texts_are_not_moved_to_their_labels(spark):
+    documents = spark.createDataFrame([(1, "a good text"), (2, "a poor text"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "doc_id long, quality int")
+    found = labelled_features(documents, labels)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow"), plan
+    assert sorted(r["quality"] for r in found.collect()) == [0, 1]
