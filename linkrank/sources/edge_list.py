@@ -14,7 +14,7 @@ so kilobyte-long annotations after an edge cost one scan and are never split int
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import first_token, is_integer_text, second_token, to_long
@@ -91,6 +91,15 @@ def _fail_on_malformed(classified: DataFrame) -> DataFrame:
     return classified.withColumn("kind", checked)
 
 
+def by_line(rows: DataFrame, *partitions: int) -> GroupedData:
+    """Rows grouped by the line they come from, to fold copies of a line.
+
+    Few lines have copies, so folding within the tasks that read them would only fill their memory with
+    all lines of a split.  The rows are dealt out first, to a number of ``partitions`` if one is given.
+    """
+    return rows.repartition(*partitions, "file", "line_no").groupBy("file", "line_no")
+
+
 def parse_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     """Every distinct line classified: (file, line_no, kind, reason, src, dst, bad_line).
 
@@ -119,11 +128,9 @@ def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None
     if strict:
         return edges_of(parse_edge_lines(lines, comment), strict)
     heads = classify_heads(line_heads(lines.select("file", "line_no", "line")), comment)
-    is_edge = F.col("kind") == "edge"
+    ends = [F.when(F.col("kind") == "edge", F.col(c)).alias(c) for c in ("src", "dst")]
     # Only numbers are folded here, so Spark can use a hash aggregate instead of sorting.
-    folded = heads.groupBy("file", "line_no").agg(
-        F.first(F.when(is_edge, F.col("src"))).alias("src"), F.first(F.when(is_edge, F.col("dst"))).alias("dst")
-    )
+    folded = by_line(heads.select("file", "line_no", *ends)).agg(F.first("src").alias("src"), F.first("dst").alias("dst"))
     return folded.where("src is not null and dst is not null").select(*EDGE_COLUMNS)
 
 

@@ -68,6 +68,13 @@ def test_edge_parse_reads_only_needed_columns(spark, data_dir):
     assert "landed" not in schema and "line" in schema
 
 
+@pytest.mark.parametrize("job", [edge_graph.edge_list])
+def test_lines_are_dealt_out_before_copies_are_folded(spark, data_dir, job):
+    plan = executed_plan(job(spark, f"{data_dir}/sf0.001"))
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(file"), plan
+    assert "SortAggregate" not in plan, plan
+
+
 def test_top_k_is_a_take_ordered(spark, data_dir):
     plan = executed_plan(basket.basket_rank_top20(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
