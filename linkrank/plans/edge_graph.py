@@ -25,6 +25,7 @@ from linkrank.plans.pagerank import (
 )
 from linkrank.session import materialize, output_dir, release
 from linkrank.sources.edge_list import (
+    by_line,
     classify_edge_lines,
     edges_from_lines,
     edges_of,
@@ -59,12 +60,17 @@ def edge_file_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per edge file: table rows, distinct lines by kind, duplicates, sources, last line, landing.
 
     The first aggregate folds copies of a line together (keyed by file and line number, so no
-    key is hot); the second is a partial aggregate per file.
+    key is hot; a line's kind is a number there, so that nothing is sorted); the second is a partial
+    aggregate per file.
     """
     lines = classify_edge_lines(
         tables.edge_lines(spark, base).select("file", "line_no", "line", "landed")
     )
-    per_line = lines.groupBy("file", "line_no").agg(
+    kinds = ["blank", "comment", "edge", "malformed"]
+    numbered = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")).alias("kind")
+    # A fixed number of partitions, since Spark would merge these narrow rows into few large ones.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_line = by_line(lines.select("file", "line_no", numbered, "src", "landed"), partitions).agg(
         F.count("*").alias("copies"),
         F.first("kind").alias("kind"),
         F.first("src").alias("src"),
@@ -72,7 +78,7 @@ def edge_file_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
     def kind_count(kind: str) -> F.Column:
-        return F.count_if(F.col("kind") == kind).cast("bigint")
+        return F.count_if(F.col("kind") == kinds.index(kind) + 1).cast("bigint")
 
     return per_line.groupBy("file").agg(
         F.sum("copies").cast("bigint").alias("table_rows"),
@@ -82,7 +88,7 @@ def edge_file_audit(spark: SparkSession, base: str) -> DataFrame:
         kind_count("comment").alias("comment_lines"),
         kind_count("edge").alias("edge_lines"),
         kind_count("malformed").alias("malformed_lines"),
-        F.count_distinct(F.when(F.col("kind") == "edge", F.col("src"))).cast("bigint").alias(
+        F.count_distinct(F.when(F.col("kind") == kinds.index("edge") + 1, F.col("src"))).cast("bigint").alias(
             "sources"
         ),
         F.max("line_no").cast("bigint").alias("max_line_no"),

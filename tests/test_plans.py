@@ -68,7 +68,7 @@ def test_edge_parse_reads_only_needed_columns(spark, data_dir):
     assert "landed" not in schema and "line" in schema
 
 
-@pytest.mark.parametrize("job", [edge_graph.edge_list])
+@pytest.mark.parametrize("job", [edge_graph.edge_list, edge_graph.edge_file_audit])
 def test_lines_are_dealt_out_before_copies_are_folded(spark, data_dir, job):
     plan = executed_plan(job(spark, f"{data_dir}/sf0.001"))
     assert plan.rindex("Aggregate") < plan.rindex("Exchange hashpartitioning(file"), plan
