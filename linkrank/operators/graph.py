@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.session import materialize
+
 DEFAULT_INITIAL_RANK = 1.0
 
 
@@ -105,7 +107,57 @@ def repeated_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-DEFAULT_SEGMENT_LINES = 1_000_000
+DEFAULT_SEGMENT_LINES = 100_000
+
+
+def runs_in_segments(edges: DataFrame, keys: list[str], order: str = "line_no") -> DataFrame:
+    """The runs of each segment by itself: (*keys, run_start, id, entries).
+
+    ``keys`` name the columns that tell the segments apart.  ``entries`` are a run's (``order``, dst),
+    ascending.  Edges that are already dealt out by some of the keys are not moved again.
+    """
+    in_segment = Window.partitionBy(*keys).orderBy(order)
+    starts = F.when(~F.col("src").eqNullSafe(F.lag("src").over(in_segment)), F.col(order))
+    return (
+        edges.withColumn("_starts", starts)
+        .withColumn("run_start", F.max("_starts").over(in_segment.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "run_start")
+        .agg(F.first("src").alias("id"), F.sort_array(F.collect_list(F.struct(order, "dst"))).alias("entries"))
+    )
+
+
+def join_runs(pieces: DataFrame, within: str, segment: str) -> DataFrame:
+    """Join the runs that cross the border of segments: (within, run_start, id, links).
+
+    ``pieces`` has the runs of each segment (within, segment, run_start, id, links).  A segment's first run
+    goes on with the run that is open before it if both have the same source.  Where that run starts
+    follows from one row for each segment, so only the few runs at a border are moved.
+    """
+    segments = pieces.groupBy(within, segment).agg(
+        F.min("run_start").alias("first_start"),
+        F.min_by("id", "run_start").alias("first_id"),
+        F.max("run_start").alias("last_start"),
+        F.max_by("id", "run_start").alias("last_id"),
+    )
+    in_order = Window.partitionBy(within).orderBy(segment)
+    goes_on = F.coalesce(F.lag("last_id").over(in_order) == F.col("first_id"), F.lit(False))
+    segments = segments.withColumn("goes_on", goes_on)
+    opened = F.when(~F.col("goes_on") | (F.col("last_start") > F.col("first_start")), F.col("last_start"))
+    segments = segments.withColumn("opened", opened).withColumn(
+        "whole_start", F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    later = segments.where("goes_on").select(within, F.col("first_start").alias("run_start"), "whole_start")
+    first = later.select(within, F.col("whole_start").alias("run_start"), "whole_start").distinct()
+    # At most two rows for each segment.
+    marked = pieces.join(F.broadcast(later.unionByName(first)), [within, "run_start"], "left")
+    in_order_of_start = F.sort_array(F.collect_list(F.struct("run_start", "links")))
+    joined = (
+        marked.where("whole_start is not null")
+        .groupBy(within, "whole_start")
+        .agg(F.first("id").alias("id"), F.flatten(in_order_of_start["links"]).alias("links"))
+        .withColumnRenamed("whole_start", "run_start")
+    )
+    return marked.where("whole_start is null").select(within, "run_start", "id", "links").unionByName(joined)
 
 
 def adjacency_runs(
@@ -113,6 +165,7 @@ def adjacency_runs(
     order: str = "line_no",
     within: str = "file",
     segment_lines: int = DEFAULT_SEGMENT_LINES,
+    segment: str | None = None,
 ) -> DataFrame:
     """Group consecutive edges with the same source, in line order, into runs.
 
@@ -121,51 +174,13 @@ def adjacency_runs(
     groups.  ``order`` must be unique within a group (a line number).
 
     A file can be arbitrarily large, so no window spans a whole file.  Lines are cut into
-    segments of ``segment_lines`` consecutive line numbers; windows run inside a segment, and
-    the hand-over between segments (the source of the last edge before a segment, the start of
-    the run that is open when it begins) comes from a small table with one row per segment.
-    Each edge gets the line number of the first edge of its run, and the run's targets are
-    gathered with their positions so that line order survives the aggregation.
-    Returns (file, run_start, id, links).
+    segments of ``segment_lines`` consecutive line numbers, or into those that the column ``segment``
+    numbers.  The runs of each segment are found by themselves and kept (memory and disk), and then
+    those that cross a border are joined.  Returns (file, run_start, id, links).
     """
-    seg = F.floor(F.col(order) / F.lit(int(segment_lines))).alias("_seg")
-    rows = edges.select(within, order, "src", "dst", seg)
-    in_seg = Window.partitionBy(within, "_seg").orderBy(order)
-    rows = rows.withColumn("_prev", F.lag("src").over(in_seg))
-    segments = rows.groupBy(within, "_seg").agg(
-        F.min_by("src", order).alias("_first_src"),
-        F.min(order).alias("_first_line"),
-        F.max_by("src", order).alias("_last_src"),
-        F.max(
-            F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("src")), F.col(order))
-        ).alias("_inner_start"),
-    )
-    earlier = Window.partitionBy(within).orderBy("_seg")
-    carried_src = F.lag("_last_src").over(earlier)
-    segments = segments.withColumn("_carried_src", carried_src)
-    first_starts = F.col("_carried_src").isNull() | (F.col("_carried_src") != F.col("_first_src"))
-    segments = segments.withColumn(
-        "_seg_start",
-        F.coalesce(F.col("_inner_start"), F.when(first_starts, F.col("_first_line"))),
-    )
-    segments = segments.select(
-        within,
-        "_seg",
-        "_carried_src",
-        F.max("_seg_start")
-        .over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carried_start"),
-    )
-    rows = rows.join(segments, [within, "_seg"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carried_src"))
-    starts = F.when(prev.isNull() | (prev != F.col("src")), F.col(order))
-    rows = rows.withColumn("_start", starts)
-    run_start = F.coalesce(
-        F.max("_start").over(in_seg.rowsBetween(Window.unboundedPreceding, 0)),
-        F.col("_carried_start"),
+    number = F.col(segment) if segment else F.floor(F.col(order) / F.lit(int(segment_lines)))
+    rows = edges.select(within, order, "src", "dst", number.alias("_seg"))
+    pieces = runs_in_segments(rows, [within, "_seg"], order).select(
+        within, "_seg", "run_start", "id", F.col("entries.dst").alias("links")
     )
-    rows = rows.select(within, order, "src", "dst", run_start.alias("run_start"))
-    return rows.groupBy(within, "run_start").agg(
-        F.first("src").alias("id"),
-        F.sort_array(F.collect_list(F.struct(order, "dst"))).getField("dst").alias("links"),
-    ).select(within, "run_start", "id", "links")
+    return join_runs(materialize(pieces, reliable=False), within, "_seg")

@@ -28,6 +28,7 @@ from linkrank.sources.edge_list import (
     by_line,
     classify_edge_lines,
     edges_from_lines,
+    edges_in_segments,
     edges_of,
     malformed_of,
     parse_edge_lines,
@@ -209,10 +210,10 @@ def edge_script_job(spark: SparkSession, base: str, path: str | None = None) ->
     Returns (file, run_start, id, rank, links, line).
     """
     path = path or output_dir(spark, "script-rows")
-    runs = g.adjacency_runs(edge_list(spark, base)).select(
+    edges = edges_in_segments(tables.edge_lines(spark, base), g.DEFAULT_SEGMENT_LINES)
+    runs = g.adjacency_runs(edges, segment="segment").select(
         "file", "run_start", "id", F.lit(1.0).alias("rank"), "links", plain_line().alias("line")
     )
-    runs = materialize(runs, reliable=False)
     (
         runs.repartitionByRange("file", "run_start")
         .sortWithinPartitions("file", "run_start")

@@ -119,6 +119,19 @@ def parse_edge_lines(lines: DataFrame, comment: str | None = "#") -> DataFrame:
     )
 
 
+def edges_in_segments(lines: DataFrame, segment_lines: int, comment: str | None = "#") -> DataFrame:
+    """Typed edges (file, segment, line_no, src, dst), one row per distinct line, for work in line order.
+
+    A segment has ``segment_lines`` successive line numbers of a file.  Its edges are in one partition, so
+    windows over segments need not move them again.
+    """
+    heads = classify_heads(line_heads(lines.select("file", "line_no", "line")), comment).where("kind = 'edge'")
+    segment = F.floor(F.col("line_no") / F.lit(int(segment_lines))).alias("segment")
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = heads.select("file", segment, "line_no", "src", "dst").repartition(partitions, "file", "segment")
+    return dealt.groupBy("file", "segment", "line_no").agg(F.first("src").alias("src"), F.first("dst").alias("dst"))
+
+
 def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None = "#") -> DataFrame:
     """Typed edges (file, line_no, src, dst) from a line table, one row per distinct line.
 

@@ -17,8 +17,8 @@ from linkrank import (
     write_adjacency,
     write_rank_state,
 )
-from linkrank.operators.graph import adjacency_runs
-from linkrank.sources.edge_list import edges_from_lines
+from linkrank.operators.graph import adjacency_runs, runs_in_segments
+from linkrank.sources.edge_list import edges_from_lines, edges_in_segments
 
 STATE_SCHEMA = "id bigint, rank double, links array<bigint>"
 
@@ -177,3 +177,14 @@ def test_runs_across_segments(spark):
             for r in adjacency_runs(edges_from_lines(df), segment_lines=segment).collect()
         )
         assert runs == expected, segment
+
+
+def test_runs_of_segments_move_edges_once(spark):
+    """Edges dealt out by segment stay there while copies of lines are folded and runs are found."""
+    lines = ["1 3", "1 2", "1 5", "2 1", "1 4"]
+    df = lines_df(spark, lines)
+    edges = edges_in_segments(df.unionByName(df), 2)
+    pieces = runs_in_segments(edges, ["file", "segment"])
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    runs = sorted((r["run_start"], r["id"], list(r["links"])) for r in adjacency_runs(edges, segment="segment").collect())
+    assert runs == [(1, 1, [3, 2, 5]), (4, 2, [1]), (5, 1, [4])]
