@@ -142,8 +142,10 @@ def edges_from_lines(lines: DataFrame, strict: bool = False, comment: str | None
         return edges_of(parse_edge_lines(lines, comment), strict)
     heads = classify_heads(line_heads(lines.select("file", "line_no", "line")), comment)
     ends = [F.when(F.col("kind") == "edge", F.col(c)).alias(c) for c in ("src", "dst")]
-    # Only numbers are folded here, so Spark can use a hash aggregate instead of sorting.
-    folded = by_line(heads.select("file", "line_no", *ends)).agg(F.first("src").alias("src"), F.first("dst").alias("dst"))
+    # Only numbers are folded here, so Spark can use a hash aggregate instead of sorting.  A fixed number of
+    # partitions, since Spark would merge these narrow rows into few large ones.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folded = by_line(heads.select("file", "line_no", *ends), partitions).agg(F.first("src").alias("src"), F.first("dst").alias("dst"))
     return folded.where("src is not null and dst is not null").select(*EDGE_COLUMNS)
 
 

@@ -188,3 +188,9 @@ def test_runs_of_segments_move_edges_once(spark):
     assert pieces._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     runs = sorted((r["run_start"], r["id"], list(r["links"])) for r in adjacency_runs(edges, segment="segment").collect())
     assert runs == [(1, 1, [3, 2, 5]), (4, 2, [1]), (5, 1, [4])]
+
+
+def test_edges_stay_spread_over_all_partitions(spark):
+    """Spark must not merge the short rows of edges into few tasks, which would need much memory."""
+    edges = edges_from_lines(lines_df(spark, [f"{n} {n + 1}" for n in range(50)]))
+    assert edges.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
