@@ -11,16 +11,19 @@ run again after a restart replaces its own folder.  Runs that cross the border o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.operators.graph import join_runs, runs_in_segments
 from linkrank.sources.edge_list import classify_edge_lines
 from linkrank.sources.link_table import finished_buckets
 from linkrank.streaming.edge_files import write_new_lines
 
 PART_LINES = 100_000
 BUCKETS = 64
+# Tasks that can write one bucket, and so its files, at most.
+BUCKET_SHARES = 8
 PART_RUNS = "file string, part bigint, run_start bigint, id bigint, lines array<bigint>, links array<bigint>"
 
 
@@ -43,57 +46,26 @@ class RunTable:
 
         Lines are told apart by file and number; those that the table has already change nothing.
         """
-        bucket = F.pmod(F.xxhash64("file", "part"), F.lit(self.buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64("file", "part"), F.lit(self.buckets)).cast("int").alias("bucket")
         new = edges.withColumn("part", F.floor(F.col("line_no") / self.part_lines))
         touched = [r[0] for r in new.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
         known = self._read(batch - 1, touched).select(
             "file", "part", F.col("id").alias("src"), F.explode(F.arrays_zip("lines", "links")).alias("edge")
         )
         known = known.select("file", F.col("edge.lines").alias("line_no"), "src", F.col("edge.links").alias("dst"), "part")
-        in_part = Window.partitionBy("file", "part").orderBy("line_no")
-        starts = F.when(~F.col("src").eqNullSafe(F.lag("src").over(in_part)), F.col("line_no"))
-        entries = F.sort_array(F.collect_list(F.struct("line_no", "dst")))
-        runs = (
-            known.unionByName(new)
-            .repartition("file", "part")
-            .dropDuplicates(["file", "part", "line_no"])
-            .withColumn("starts", starts)
-            .withColumn("run_start", F.max("starts").over(in_part.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("file", "part", "run_start")
-            .agg(F.first("src").alias("id"), entries.alias("entries"))
-            .select("file", "part", "run_start", "id", F.col("entries.line_no").alias("lines"), F.col("entries.dst").alias("links"))
+        # Edges are moved once, to where their bucket is written; a large bucket takes several tasks.
+        share = F.pmod(F.hash("part", "file"), F.lit(BUCKET_SHARES)).alias("share")
+        part = ["bucket", "share", "file", "part"]
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = known.unionByName(new).select("*", bucket, share).repartition(partitions, "bucket", "share")
+        runs = runs_in_segments(dealt.dropDuplicates([*part, "line_no"]), part).select(
+            "file", "part", "run_start", "id", F.col("entries.line_no").alias("lines"), F.col("entries.dst").alias("links"), "bucket"
         )
-        rows = runs.withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={batch}")
+        runs.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={batch}")
 
     def runs(self, until: int | None = None) -> DataFrame:
-        """(file, run_start, id, links) of every run after batch ``until`` or the last one.
-
-        A part's first run goes on with the run that is open before it if both have the same source.
-        Where that run starts follows from one row for each part.
-        """
-        runs = self._read(until).drop("lines")
-        parts = runs.groupBy("file", "part").agg(
-            F.min("run_start").alias("first_start"),
-            F.min_by("id", "run_start").alias("first_id"),
-            F.max("run_start").alias("last_start"),
-            F.max_by("id", "run_start").alias("last_id"),
-        )
-        of_file = Window.partitionBy("file").orderBy("part")
-        goes_on = F.coalesce(F.lag("last_id").over(of_file) == F.col("first_id"), F.lit(False))
-        parts = parts.withColumn("goes_on", goes_on)
-        opened = F.when(~F.col("goes_on") | (F.col("last_start") > F.col("first_start")), F.col("last_start"))
-        parts = parts.withColumn("opened", opened).withColumn(
-            "open_start", F.max("opened").over(of_file.rowsBetween(Window.unboundedPreceding, -1))
-        )
-        joined = parts.where("goes_on").select("file", F.col("first_start").alias("run_start"), "open_start")
-        pieces = F.sort_array(F.collect_list(F.struct("piece", "links")))
-        return (
-            runs.join(joined, ["file", "run_start"], "left")
-            .select("file", F.coalesce("open_start", "run_start").alias("run_start"), F.col("run_start").alias("piece"), "id", "links")
-            .groupBy("file", "run_start")
-            .agg(F.first("id").alias("id"), F.flatten(pieces["links"]).alias("links"))
-        )
+        """(file, run_start, id, links) of every run after batch ``until`` or the last one."""
+        return join_runs(self._read(until).drop("lines"), "file", "part")
 
 
 def maintain_runs(lines: DataFrame, table: RunTable, quarantine_path: str, checkpoint_path: str) -> StreamingQuery:

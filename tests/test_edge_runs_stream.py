@@ -61,3 +61,18 @@ def test_a_batch_writes_only_the_parts_it_touches_and_can_be_repeated(spark, scr
     assert spark.read.parquet(f"{scratch}/runs/v=1").select("part").distinct().count() == 1
     assert found_runs(table) == {("a", 0, 1, tuple(range(15))), ("a", 15, 2, (0,)), ("a", 16, 1, tuple(range(16, 40)))}
     assert found_runs(table) != {(r["file"], r["run_start"], r["id"], tuple(r["links"])) for r in table.runs(until=0).collect()}
+
+
+def test_reading_moves_only_runs_at_borders(spark, scratch):
+    """Runs that lie within one part are read where they are, however large the table is."""
+    table = RunTable(spark, f"{scratch}/runs", part_lines=10, buckets=4)
+    schema = "file string, line_no bigint, src bigint, dst bigint"
+    table.add(0, spark.createDataFrame([("a", n, n // 15, n) for n in range(60)], schema))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = table.runs()._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        assert found_runs(table) == {("a", 15 * k, k, tuple(range(15 * k, 15 * k + 15))) for k in range(4)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
